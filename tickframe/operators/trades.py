@@ -293,4 +293,9 @@ def return_correlation(trades: DataFrame) -> DataFrame:
         F.stddev_samp("ref_ret").alias("_s2"),
     )
     usable = (F.col("n_hours") >= 3) & (F.col("_s1") > 0) & (F.col("_s2") > 0) & ~F.isnan("_corr")
-    return stats.select("product_id", "n_hours", F.when(usable, F.col("_corr")).alias("corr"))
+    others_all = trades.select("product_id").distinct().join(ref, "product_id", "left_anti")
+    return others_all.join(stats, "product_id", "left").select(
+        "product_id",
+        F.coalesce(F.col("n_hours"), F.lit(0)).alias("n_hours"),
+        F.when(usable, F.col("_corr")).alias("corr"),
+    )

@@ -106,3 +106,120 @@ def inactive_product_activity(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("source", "product_id", "delisted_at")
         .agg(F.count(F.lit(1)).alias("events"), F.min("t").alias("first_time"), F.max("t").alias("last_time"))
     )
+
+
+# Reference SQL (DuckDB dialect) over the landing tables registered as views.
+# Times are converted to naive UTC first so results do not depend on the zone
+# of the SQL session.
+_DISTINCT_TRADES = """
+WITH t AS (
+  SELECT DISTINCT trade_id, product_id, timezone('UTC', ts) AS ts, price, size, side,
+         timezone('UTC', received_at) AS received_at
+  FROM trades
+)
+"""
+
+DEDUPE_TRADES_SQL = _DISTINCT_TRADES + """
+SELECT trade_id, product_id, ts, price, size, side, received_at FROM t
+"""
+
+OHLCV_CANDLES_SQL = _DISTINCT_TRADES + """
+SELECT product_id, date_trunc('hour', ts) AS "time",
+       first(price ORDER BY ts, trade_id) AS "open", max(price) AS high, min(price) AS low,
+       last(price ORDER BY ts, trade_id) AS "close", sum(size) AS volume, count(*) AS trades
+FROM t WHERE price > 0 AND NOT isnan(price)
+GROUP BY 1, 2
+"""
+
+OHLCV_CANDLES_WIDTHS_SQL = _DISTINCT_TRADES + """
+, w AS (SELECT * FROM (VALUES (300), (3600), (86400)) AS v(width))
+SELECT product_id, width::INT AS width,
+       make_timestamp((epoch_us(ts) // (width::BIGINT * 1000000)) * width::BIGINT * 1000000) AS "time",
+       first(price ORDER BY ts, trade_id) AS "open", max(price) AS high, min(price) AS low,
+       last(price ORDER BY ts, trade_id) AS "close", sum(size) AS volume, count(*) AS trades
+FROM t CROSS JOIN w WHERE price > 0 AND NOT isnan(price)
+GROUP BY 1, 2, 3
+"""
+
+TRADE_SEQUENCE_GAPS_SQL = """
+WITH ids AS (SELECT DISTINCT product_id, trade_id FROM trades),
+l AS (SELECT product_id, lag(trade_id) OVER (PARTITION BY product_id ORDER BY trade_id) AS after_id,
+             trade_id AS before_id FROM ids)
+SELECT product_id, after_id, before_id, before_id - after_id - 1 AS missing
+FROM l WHERE after_id IS NOT NULL AND before_id - after_id > 1
+"""
+
+FEED_OUTAGES_SQL = """
+WITH s AS (SELECT DISTINCT product_id, timezone('UTC', ts) AS ts FROM trades),
+l AS (SELECT product_id, lag(ts) OVER (PARTITION BY product_id ORDER BY ts) AS outage_start, ts AS outage_end FROM s)
+SELECT product_id, outage_start, outage_end,
+       (epoch_us(outage_end) - epoch_us(outage_start)) / 60000000.0 AS minutes
+FROM l WHERE outage_start IS NOT NULL AND epoch_us(outage_end) - epoch_us(outage_start) > 1800000000
+"""
+
+LATE_TRADES_SQL = _DISTINCT_TRADES + """
+, d AS (SELECT product_id, CAST(ts AS DATE) AS day, (epoch_us(received_at) - epoch_us(ts)) / 1e6 AS delay FROM t)
+SELECT product_id, day, count(*) AS trades, count(*) FILTER (WHERE delay > 60) AS late,
+       count(*) FILTER (WHERE delay < 0) AS early, max(delay) AS max_delay
+FROM d GROUP BY 1, 2
+"""
+
+VWAP_HOURLY_SQL = _DISTINCT_TRADES + """
+SELECT product_id, date_trunc('hour', ts) AS hour, sum(size) AS volume, sum(price * size) AS notional,
+       sum(price * size) / sum(size) AS vwap, count(*) AS trades
+FROM t WHERE price > 0 GROUP BY 1, 2
+"""
+
+SIDE_IMBALANCE_HOURLY_SQL = _DISTINCT_TRADES + """
+, s AS (SELECT product_id, date_trunc('hour', ts) AS hour, size, lower(trim(side)) AS sd FROM t WHERE price > 0)
+SELECT product_id, hour,
+       coalesce(sum(size) FILTER (WHERE sd = 'buy'), 0) AS buy_volume,
+       coalesce(sum(size) FILTER (WHERE sd = 'sell'), 0) AS sell_volume,
+       coalesce(sum(size) FILTER (WHERE sd IS NULL OR sd NOT IN ('buy', 'sell')), 0) AS unknown_volume,
+       CASE WHEN coalesce(sum(size) FILTER (WHERE sd IN ('buy', 'sell')), 0) = 0 THEN NULL
+            ELSE (coalesce(sum(size) FILTER (WHERE sd = 'buy'), 0) - coalesce(sum(size) FILTER (WHERE sd = 'sell'), 0))
+                 / (coalesce(sum(size) FILTER (WHERE sd = 'buy'), 0) + coalesce(sum(size) FILTER (WHERE sd = 'sell'), 0))
+       END AS imbalance
+FROM s GROUP BY 1, 2
+"""
+
+OUTLIER_PRINTS_SQL = _DISTINCT_TRADES + """
+, p AS (SELECT *, date_trunc('hour', ts) AS hour FROM t WHERE price > 0),
+m AS (SELECT product_id, hour, median(price) AS hour_median FROM p GROUP BY 1, 2)
+SELECT product_id, trade_id, ts, price, hour_median, price / hour_median - 1 AS deviation
+FROM p JOIN m USING (product_id, hour) WHERE abs(price / hour_median - 1) > 0.2
+"""
+
+VOLUME_BY_HOUR_OF_DAY_SQL = _DISTINCT_TRADES + """
+, h AS (SELECT product_id, hour(ts)::INT AS hour_of_day, count(*) AS trades, sum(size) AS volume
+        FROM t WHERE price > 0 GROUP BY 1, 2)
+SELECT product_id, hour_of_day, trades, volume, volume / sum(volume) OVER (PARTITION BY product_id) AS share FROM h
+"""
+
+RETURN_CORRELATION_SQL = _DISTINCT_TRADES + """
+, c AS (SELECT product_id, date_trunc('hour', ts) AS "time", last(price ORDER BY ts, trade_id) AS "close"
+        FROM t WHERE price > 0 AND NOT isnan(price) GROUP BY 1, 2),
+r AS (SELECT a.product_id, a."time", a."close" / b."close" - 1 AS ret
+      FROM c a JOIN c b ON a.product_id = b.product_id AND b."time" = a."time" - INTERVAL 1 HOUR),
+ref AS (SELECT product_id FROM trades GROUP BY 1 ORDER BY count(*) DESC, product_id LIMIT 1),
+rr AS (SELECT "time", ret AS ref_ret FROM r WHERE product_id = (SELECT product_id FROM ref)),
+o AS (SELECT DISTINCT product_id FROM trades WHERE product_id <> (SELECT product_id FROM ref)),
+s AS (SELECT r.product_id, count(*) AS n_hours, corr(ret, ref_ret) AS cr, stddev_samp(ret) AS s1,
+             stddev_samp(ref_ret) AS s2
+      FROM r JOIN rr USING ("time") WHERE r.product_id <> (SELECT product_id FROM ref) GROUP BY 1)
+SELECT o.product_id, coalesce(s.n_hours, 0) AS n_hours,
+       CASE WHEN s.n_hours >= 3 AND s.s1 > 0 AND s.s2 > 0 THEN s.cr END AS "corr"
+FROM o LEFT JOIN s USING (product_id)
+"""
+
+UNKNOWN_PRODUCTS_SQL = """
+WITH u AS (
+  SELECT 'backfill_runs' AS source, product_id FROM backfill_runs
+  UNION ALL SELECT 'candle_pages', product_id FROM candle_pages
+  UNION ALL SELECT 'ticker_polls', product_id FROM ticker_polls
+  UNION ALL SELECT 'trades', product_id FROM trades
+  UNION ALL SELECT 'tick_lines', split_part(path, '/', -2) FROM tick_lines
+)
+SELECT source, product_id, count(*) AS n_rows FROM u
+WHERE product_id NOT IN (SELECT product_id FROM products) GROUP BY 1, 2
+"""
