@@ -81,3 +81,124 @@ def hourly_tick_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tick_price_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.tick_price_jumps(ok_ticks(spark, data_dir))
+
+
+# Reference SQL (DuckDB dialect) over the landing tables registered as views.
+# Poll validation: body must be a JSON object whose price text is a plain
+# decimal literal; times are full ISO instants truncated to microseconds.
+_POLL_OUTCOMES = r"""
+WITH p AS (SELECT DISTINCT * FROM ticker_polls),
+j AS (
+  SELECT poll_id, product_id, timezone('UTC', fetched_at) AS fetched_at, timezone('UTC', landed_at) AS landed_at,
+         status, attempts, body,
+         body IS NOT NULL AND json_valid(body) AND json_type(body) = 'OBJECT' AS is_obj
+  FROM p
+),
+f AS (
+  SELECT *,
+         CASE WHEN is_obj THEN json_extract_string(body, '$.price') END AS price_t,
+         CASE WHEN is_obj THEN json_extract_string(body, '$.bid') END AS bid_t,
+         CASE WHEN is_obj THEN json_extract_string(body, '$.ask') END AS ask_t,
+         CASE WHEN is_obj THEN json_extract_string(body, '$.volume') END AS volume_t,
+         CASE WHEN is_obj AND json_type(body, '$.time') = 'VARCHAR' THEN json_extract_string(body, '$.time') END AS time_t
+  FROM j
+),
+n AS (
+  SELECT *,
+    CASE WHEN regexp_matches(price_t, '^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$') THEN TRY_CAST(price_t AS DOUBLE) END AS price_d,
+    regexp_matches(price_t, '^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$') AS price_ok,
+    CASE WHEN regexp_matches(bid_t, '^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$') THEN TRY_CAST(bid_t AS DOUBLE) END AS bid_d,
+    CASE WHEN regexp_matches(ask_t, '^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$') THEN TRY_CAST(ask_t AS DOUBLE) END AS ask_d,
+    CASE WHEN regexp_matches(volume_t, '^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$') THEN TRY_CAST(volume_t AS DOUBLE) END AS volume_d,
+    CASE WHEN regexp_matches(time_t, '^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2})(\.(\d+))?(Z|[+-]\d{2}:\d{2})$') THEN
+      timezone('UTC', TRY_CAST(
+        regexp_extract(time_t, '^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2})(\.(\d+))?(Z|[+-]\d{2}:\d{2})$', 1) || '.' ||
+        rpad(substr(regexp_extract(time_t, '^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2})(\.(\d+))?(Z|[+-]\d{2}:\d{2})$', 3), 1, 6), 6, '0') ||
+        regexp_extract(time_t, '^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2})(\.(\d+))?(Z|[+-]\d{2}:\d{2})$', 4)
+      AS TIMESTAMPTZ)) END AS payload_time
+  FROM f
+),
+o AS (
+  SELECT poll_id, product_id, fetched_at, landed_at, status, attempts,
+    CASE WHEN body IS NULL THEN 'fetch_failed'
+         WHEN NOT is_obj OR price_t IS NULL OR NOT price_ok THEN 'bad_payload'
+         WHEN price_d IS NULL OR isnan(price_d) OR isinf(price_d) OR price_d <= 0 THEN 'implausible_price'
+         ELSE 'ok' END AS outcome,
+    coalesce(payload_time, fetched_at) AS "timestamp",
+    payload_time IS NOT NULL AS time_from_payload,
+    price_d AS price,
+    CASE WHEN isfinite(bid_d) THEN bid_d END AS bid,
+    CASE WHEN isfinite(ask_d) THEN ask_d END AS ask,
+    CASE WHEN isfinite(volume_d) THEN volume_d END AS volume_24h
+  FROM n
+),
+k AS (SELECT poll_id, product_id, "timestamp", fetched_at, price, bid, ask, volume_24h FROM o WHERE outcome = 'ok')
+"""
+
+INGEST_TICKER_POLLS_SQL = _POLL_OUTCOMES + "SELECT * FROM k"
+
+REJECTED_POLLS_SQL = _POLL_OUTCOMES + """
+SELECT poll_id, product_id, fetched_at, status, attempts, outcome FROM o WHERE outcome <> 'ok'
+"""
+
+INGEST_OUTCOMES_SQL = _POLL_OUTCOMES + "SELECT product_id, outcome, count(*) AS polls FROM o GROUP BY 1, 2"
+
+LATEST_TICK_SQL = _POLL_OUTCOMES + """
+SELECT product_id, arg_max(poll_id, ("timestamp", fetched_at, poll_id)) AS poll_id,
+       max("timestamp") AS "timestamp", arg_max(fetched_at, ("timestamp", fetched_at, poll_id)) AS fetched_at,
+       arg_max(price, ("timestamp", fetched_at, poll_id)) AS price
+FROM k GROUP BY 1
+"""
+
+POLL_GAPS_SQL = _POLL_OUTCOMES + """
+, l AS (SELECT product_id, lag(fetched_at) OVER (PARTITION BY product_id ORDER BY fetched_at, poll_id) AS gap_start,
+               fetched_at AS gap_end FROM k)
+SELECT product_id, gap_start, gap_end, (epoch_us(gap_end) - epoch_us(gap_start)) / 3600000000.0 AS gap_hours
+FROM l WHERE epoch_us(gap_end) - epoch_us(gap_start) > 6 * 3600000000
+"""
+
+DAILY_POLL_HEALTH_SQL = _POLL_OUTCOMES + """
+SELECT product_id, CAST(fetched_at AS DATE) AS day, count(*) AS polls,
+       count(*) FILTER (WHERE outcome = 'ok') AS ok,
+       count(*) FILTER (WHERE outcome = 'fetch_failed') AS fetch_failed,
+       count(*) FILTER (WHERE outcome IN ('bad_payload', 'implausible_price')) AS rejected,
+       count(*) FILTER (WHERE outcome = 'ok') / count(*) AS ok_share
+FROM o GROUP BY 1, 2
+"""
+
+RUN_STATUS_BY_DAY_SQL = _POLL_OUTCOMES + """
+, d AS (SELECT CAST(fetched_at AS DATE) AS day, product_id, bool_or(outcome = 'ok') AS has_tick FROM o GROUP BY 1, 2)
+SELECT day, count(*) AS products_polled, count(*) FILTER (WHERE NOT has_tick) AS products_without_tick,
+       CASE WHEN count(*) FILTER (WHERE NOT has_tick) > 0 THEN 1 ELSE 0 END::INT AS exit_code
+FROM d GROUP BY 1
+"""
+
+LATE_POLLS_SQL = _POLL_OUTCOMES + """
+, g AS (SELECT product_id, CAST(fetched_at AS DATE) AS day, (epoch_us(landed_at) - epoch_us(fetched_at)) / 3600000000.0 AS lag FROM o)
+SELECT product_id, day, count(*) AS polls, count(*) FILTER (WHERE lag > 1) AS late, max(lag) AS max_lag_hours
+FROM g GROUP BY 1, 2
+"""
+
+TICK_SPREAD_DAILY_SQL = _POLL_OUTCOMES + """
+SELECT product_id, CAST("timestamp" AS DATE) AS day, count(*) AS quotes,
+       avg(10000 * (ask - bid) / price) AS avg_spread_bps, max(10000 * (ask - bid) / price) AS max_spread_bps
+FROM k WHERE bid IS NOT NULL AND ask IS NOT NULL AND ask >= bid GROUP BY 1, 2
+"""
+
+CROSSED_QUOTES_SQL = _POLL_OUTCOMES + """
+SELECT poll_id, product_id, "timestamp", bid, ask, price FROM k WHERE bid > ask
+"""
+
+HOURLY_TICK_BARS_SQL = _POLL_OUTCOMES + """
+SELECT product_id, date_trunc('hour', "timestamp") AS hour,
+       first(price ORDER BY "timestamp", fetched_at, poll_id) AS "open", max(price) AS high, min(price) AS low,
+       last(price ORDER BY "timestamp", fetched_at, poll_id) AS "close", count(*) AS ticks
+FROM k GROUP BY 1, 2
+"""
+
+TICK_PRICE_JUMPS_SQL = _POLL_OUTCOMES + """
+, l AS (SELECT poll_id, product_id, "timestamp", price,
+               lag(price) OVER (PARTITION BY product_id ORDER BY "timestamp", fetched_at, poll_id) AS prev_price FROM k)
+SELECT poll_id, product_id, "timestamp", price, prev_price, price / prev_price - 1 AS change
+FROM l WHERE prev_price IS NOT NULL AND abs(price / prev_price - 1) > 0.2
+"""
