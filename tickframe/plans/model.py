@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickframe.operators import model as M
 from tickframe.operators import trades as TR
 from tickframe.operators.profile import describe
-from tickframe.plans.backfill import history_frame
+from tickframe.plans.backfill import BACKFILL_CHAIN, history_frame
 from tickframe.sources.tables import read_table
 
 
@@ -80,3 +80,58 @@ def fit_direction_model(spark: SparkSession, data_dir: str) -> DataFrame:
         for i, (w, t) in enumerate(zip(forest.treeWeights, forest.trees))
     ]
     return spark.createDataFrame(rows, "tree INT, weight DOUBLE, depth INT, nodes INT")
+
+
+# Reference SQL (DuckDB dialect), built on the backfill chain's ``hist`` step.
+_LABELLED = BACKFILL_CHAIN + """
+, h AS (SELECT * FROM hist WHERE granularity = 3600),
+l0 AS (SELECT product_id, "time", "open", high, low, "close", volume,
+              lead("close") OVER (PARTITION BY product_id ORDER BY "time") AS target_next_close FROM h),
+lab AS (SELECT *, (target_next_close > "close")::INT AS target_up FROM l0
+        WHERE target_next_close IS NOT NULL AND NOT isnan(target_next_close))
+"""
+
+DIRECTION_LABELS_SQL = _LABELLED + "SELECT * FROM lab"
+
+FEATURE_TABLE_SQL = _LABELLED + """
+SELECT product_id, "time", "open", high, low, "close", volume, target_up AS label FROM lab
+"""
+
+_SPLIT = """
+, sp AS (SELECT *, CASE WHEN ('0x' || substr(md5('42|' || product_id || '|' || strftime("time", '%Y-%m-%d %H:%M:%S')), 1, 8))::BIGINT % 100 < 20
+                        THEN 'test' ELSE 'train' END AS split FROM lab)
+"""
+
+TRAIN_TEST_SPLIT_SQL = _LABELLED + _SPLIT + 'SELECT product_id, "time", split FROM sp'
+
+CHRONOLOGICAL_SPLIT_SQL = _LABELLED + """
+SELECT product_id, "time",
+       CASE WHEN row_number() OVER (PARTITION BY product_id ORDER BY "time" DESC)
+                 <= ceil(0.2 * count(*) OVER (PARTITION BY product_id)) THEN 'test' ELSE 'train' END AS split
+FROM lab
+"""
+
+LABEL_BALANCE_SQL = _LABELLED + _SPLIT + """
+SELECT product_id, split, count(*) AS n_rows, sum(target_up)::BIGINT AS up, sum(target_up) / count(*) AS up_share
+FROM sp GROUP BY 1, 2
+"""
+
+DESCRIBE_LABELLED_SQL = _LABELLED + """
+, u AS (UNPIVOT (SELECT product_id, "open", high, low, "close", volume, target_next_close,
+                        target_up::DOUBLE AS target_up FROM lab)
+        ON "open", high, low, "close", volume, target_next_close, target_up INTO NAME measure VALUE value)
+SELECT product_id, measure, count(value) AS count, avg(value) AS mean,
+       CASE WHEN count(value) >= 2 THEN stddev_samp(value) END AS std, min(value) AS min,
+       quantile_cont(value, 0.25) AS q25, quantile_cont(value, 0.5) AS q50, quantile_cont(value, 0.75) AS q75,
+       max(value) AS max
+FROM u GROUP BY 1, 2
+"""
+
+LABEL_CANDLES_SQL = """
+WITH t AS (SELECT DISTINCT trade_id, product_id, timezone('UTC', ts) AS ts, price, size FROM trades),
+c AS (SELECT product_id, date_trunc('hour', ts) AS "time", first(price ORDER BY ts, trade_id) AS "open",
+             max(price) AS high, min(price) AS low, last(price ORDER BY ts, trade_id) AS "close", sum(size) AS volume
+      FROM t WHERE price > 0 AND NOT isnan(price) GROUP BY 1, 2),
+l AS (SELECT *, lead("close") OVER (PARTITION BY product_id ORDER BY "time") AS target_next_close FROM c)
+SELECT *, (target_next_close > "close")::INT AS target_up FROM l WHERE target_next_close IS NOT NULL
+"""
