@@ -40,6 +40,12 @@ def poll_outcomes(polls: DataFrame) -> DataFrame:
     Columns: poll_id, product_id, fetched_at, landed_at, status, attempts,
     outcome, timestamp, price, bid, ask, volume_24h, time_from_payload.
     """
+    # Rows equal in poll_id are copies of one landing, so one key suffices.
+    return parse_polls(polls).dropDuplicates(["poll_id"])
+
+
+def parse_polls(polls: DataFrame) -> DataFrame:
+    """Validate every landed poll row (copies included); a narrow, row-local map."""
     body = F.from_json("body", schemas.TICKER_BODY, _JSON_OPTIONS)
     parsed = polls.select(
         "poll_id", "product_id", "fetched_at", "landed_at", "status", "attempts",
@@ -65,8 +71,7 @@ def poll_outcomes(polls: DataFrame) -> DataFrame:
         _optional_quote(F.col("_b.volume")).alias("volume_24h"),
         payload_time.isNotNull().alias("time_from_payload"),
     )
-    # Rows equal in poll_id are copies of one landing, so one key suffices.
-    return out.dropDuplicates(["poll_id"])
+    return out
 
 
 TICK_COLUMNS = ["poll_id", "product_id", "timestamp", "fetched_at", "price", "bid", "ask", "volume_24h"]
