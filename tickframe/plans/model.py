@@ -135,3 +135,44 @@ c AS (SELECT product_id, date_trunc('hour', ts) AS "time", first(price ORDER BY
 l AS (SELECT *, lead("close") OVER (PARTITION BY product_id ORDER BY "time") AS target_next_close FROM c)
 SELECT *, (target_next_close > "close")::INT AS target_up FROM l WHERE target_next_close IS NOT NULL
 """
+
+
+def direction_model_job(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
+    """The whole model job, writing every stage under ``out_dir``.
+
+    Stores the candle history, writes the labelled table, splits it by hash,
+    refuses a single-class training set, fits and saves the forest, writes the
+    test predictions and a one-row metrics table (rows, class balance, AUC).
+    Returns the paths written.
+    """
+    from tickframe.plans.backfill import backfill as backfill_stages
+    from tickframe.plans.backfill import candle_history_job, read_history
+
+    paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in
+             ("history", "labelled", "model", "predictions", "metrics")}
+    candle_history_job(backfill_stages(spark, data_dir), paths["history"])
+    history = read_history(spark, paths["history"])
+    M.direction_labels(history).write.mode("overwrite").parquet(paths["labelled"])
+    labelled = spark.read.parquet(paths["labelled"])
+    split = M.with_split(labelled)
+    feats = M.feature_table(split).join(split.select("product_id", "time", "split"), ["product_id", "time"])
+    assert not set(M.TARGETS) & set(M.FEATURES), "a target is listed among the features"
+    train = feats.where(F.col("split") == "train").drop("split")
+    test = feats.where(F.col("split") == "test").drop("split")
+    model = M.fit_direction_model(train)
+    model.write().overwrite().save(paths["model"])
+    M.score(model, test).write.mode("overwrite").parquet(paths["predictions"])
+    predictions = spark.read.parquet(paths["predictions"])
+    metrics = M.auc(predictions).crossJoin(
+        train.agg(F.count(F.lit(1)).alias("train_rows"), F.sum("label").cast("long").alias("train_up"))
+    )
+    metrics.write.mode("overwrite").parquet(paths["metrics"])
+    return paths
+
+
+def direction_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole model job into a fresh folder and return its test predictions."""
+    from tickframe.session import scratch_path
+
+    paths = direction_model_job(spark, data_dir, scratch_path(spark, "direction_model"))
+    return spark.read.parquet(paths["predictions"])
