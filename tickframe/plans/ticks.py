@@ -202,3 +202,42 @@ TICK_PRICE_JUMPS_SQL = _POLL_OUTCOMES + """
 SELECT poll_id, product_id, "timestamp", price, prev_price, price / prev_price - 1 AS change
 FROM l WHERE prev_price IS NOT NULL AND abs(price / prev_price - 1) > 0.2
 """
+
+
+def _existing_ids(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path).select("poll_id")
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            raise
+        return None
+
+
+def ingest_job(spark: SparkSession, polls: DataFrame, history_path: str, quarantine_path: str) -> DataFrame:
+    """Append new ok ticks to the tick history and new failures to the quarantine.
+
+    Polls whose id is already in either table are skipped, so re-running over
+    polls already ingested adds no rows. The history is partitioned by
+    product. Returns the per-product outcome counts of the polls ingested now.
+    """
+    outcomes = T.poll_outcomes(polls)
+    for path in (history_path, quarantine_path):
+        seen = _existing_ids(spark, path)
+        if seen is not None:
+            outcomes = outcomes.join(seen, "poll_id", "left_anti")
+    outcomes = outcomes.persist()
+    try:
+        (
+            outcomes.where(F.col("outcome") == "ok").select(*T.TICK_COLUMNS)
+            .repartition("product_id")
+            .write.mode("append").partitionBy("product_id").parquet(history_path)
+        )
+        (
+            outcomes.where(F.col("outcome") != "ok")
+            .select("poll_id", "product_id", "fetched_at", "landed_at", "status", "attempts", "outcome")
+            .write.mode("append").parquet(quarantine_path)
+        )
+        counts = outcomes.groupBy("product_id", "outcome").agg(F.count(F.lit(1)).alias("polls")).collect()
+    finally:
+        outcomes.unpersist()
+    return spark.createDataFrame(counts, "product_id STRING, outcome STRING, polls BIGINT")

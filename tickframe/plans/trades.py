@@ -223,3 +223,115 @@ WITH u AS (
 SELECT source, product_id, count(*) AS n_rows FROM u
 WHERE product_id NOT IN (SELECT product_id FROM products) GROUP BY 1, 2
 """
+
+
+TRADE_TABLE_SCHEMA = (
+    "trade_id BIGINT, ts TIMESTAMP, price DOUBLE, size DOUBLE, side STRING, received_at TIMESTAMP, "
+    "product_id STRING, day DATE"
+)
+
+
+def write_deduped_trades(trades: DataFrame, path: str) -> None:
+    """Write each trade once, partitioned by product and UTC day of ts.
+
+    Range partitioning on (product, day, ts) sizes the write tasks from a
+    sample, so a hot product's day is split over several tasks and quiet
+    products share one. Partitions present in the input are replaced whole, so
+    a rerun over the same trades adds no rows.
+    """
+    (
+        T.dedupe_trades(trades)
+        .withColumn("day", F.to_date("ts"))
+        .repartitionByRange("product_id", "day", "ts")
+        .sortWithinPartitions("product_id", "day", "ts", "trade_id")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("product_id", "day")
+        .parquet(path)
+    )
+
+
+def read_deduped_trades(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(TRADE_TABLE_SCHEMA).parquet(path).select(*T.TRADE_COLUMNS)
+
+
+def dedupe_trades_stored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the de-duplicated trade table into a fresh folder and read it back."""
+    from tickframe.session import scratch_path
+
+    path = scratch_path(spark, "trades")
+    write_deduped_trades(_trades(spark, data_dir), path)
+    return read_deduped_trades(spark, path)
+
+
+CONTRIBUTION_SCHEMA = (
+    "product_id STRING, time TIMESTAMP, open_key STRUCT<ts: TIMESTAMP, trade_id: BIGINT>, open DOUBLE, "
+    "close_key STRUCT<ts: TIMESTAMP, trade_id: BIGINT>, close DOUBLE, high DOUBLE, low DOUBLE, "
+    "volume DOUBLE, trades BIGINT, batch_day DATE"
+)
+
+
+def merge_trade_batch(spark: SparkSession, batch: DataFrame, batch_day, store: str) -> None:
+    """Merge one day's arriving trades into the stored hourly candles at ``store``.
+
+    The batch's partial candles (with the (ts, trade_id) of their first and last
+    trade, so they can be merged) are written to the contributions folder of
+    that day, replacing any earlier run of the same batch. The candles of the
+    hours the batch touched are then recomputed from all contributions and the
+    touched (product, day) partitions of the candle table are replaced. Copies
+    of a trade are identical and so arrive in the same batch, where they are
+    de-duplicated.
+    """
+    order = F.struct("ts", "trade_id")
+    partial = (
+        T.priced_trades(batch)
+        .groupBy("product_id", F.date_trunc("hour", "ts").alias("time"))
+        .agg(
+            F.min(order).alias("open_key"), F.min_by("price", order).alias("open"),
+            F.max(order).alias("close_key"), F.max_by("price", order).alias("close"),
+            F.max("price").alias("high"), F.min("price").alias("low"),
+            F.sum("size").alias("volume"), F.count(F.lit(1)).alias("trades"),
+        )
+    )
+    batch_path = f"{store}/contributions/batch_day={batch_day}"
+    partial.write.mode("overwrite").parquet(batch_path)
+    contributions = spark.read.schema(CONTRIBUTION_SCHEMA).parquet(f"{store}/contributions")
+    touched = (
+        contributions.where(F.col("batch_day") == F.lit(batch_day))
+        .select("product_id", F.to_date("time").alias("day")).distinct()
+    )
+    merged = (
+        contributions.withColumn("day", F.to_date("time"))
+        .join(touched, ["product_id", "day"], "left_semi")
+        .groupBy("product_id", "day", "time")
+        .agg(
+            F.min_by("open", F.col("open_key")).alias("open"), F.max("high").alias("high"),
+            F.min("low").alias("low"), F.max_by("close", F.col("close_key")).alias("close"),
+            F.sum("volume").alias("volume"), F.sum("trades").alias("trades"),
+        )
+    )
+    (
+        merged.repartition("product_id", "day")
+        .sortWithinPartitions("time")
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy("product_id", "day").parquet(f"{store}/candles")
+    )
+
+
+def read_candle_store(spark: SparkSession, store: str) -> DataFrame:
+    return spark.read.schema(
+        "time TIMESTAMP, open DOUBLE, high DOUBLE, low DOUBLE, close DOUBLE, volume DOUBLE, trades BIGINT, "
+        "product_id STRING, day DATE"
+    ).parquet(f"{store}/candles").select(*T.CANDLE_OUT)
+
+
+def upsert_trade_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the trade feed day by day (UTC date of arrival) into a stored candle table."""
+    from tickframe.session import scratch_path
+
+    store = scratch_path(spark, "trade_candles")
+    trades = _trades(spark, data_dir).withColumn("_arrival", F.to_date("received_at"))
+    days = [r["_arrival"] for r in trades.select("_arrival").distinct().orderBy("_arrival").collect()]
+    for day in days:
+        merge_trade_batch(spark, trades.where(F.col("_arrival") == F.lit(day)).drop("_arrival"), day, store)
+    return read_candle_store(spark, store)
