@@ -15,6 +15,7 @@ page_no (the older window) and, inside one page, the later position.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -213,16 +214,27 @@ class Backfill:
     candles and the rejects plans each of them a single time.
     """
 
-    def __init__(self, runs: DataFrame, pages: DataFrame):
+    def __init__(self, runs: DataFrame, pages: DataFrame, cache: bool = True):
         self.runs = runs
         self.pages = pages
         self.resolved = resolved_pages(pages)
+        if cache:
+            # The parsed pages feed the cut-off, the kept pages and every report;
+            # keep them instead of re-ranking and re-parsing bodies per branch.
+            self.resolved = self.resolved.persist(StorageLevel.MEMORY_AND_DISK)
         self.cutoff = backfill_cutoff(runs, pages, self.resolved)
         self.kept = kept_pages(runs, pages, self.resolved, self.cutoff)
         self.rows = page_rows(self.kept)
+        if cache:
+            self.rows = self.rows.persist(StorageLevel.MEMORY_AND_DISK)
         self.candles = dedupe_candles(self.rows)
         self.rejected = rejected_candle_rows(self.rows)
 
+    def release(self) -> None:
+        """Drop the kept intermediate stages once the results are written."""
+        self.resolved.unpersist()
+        self.rows.unpersist()
+
     def plan(self) -> DataFrame:
         return backfill_plan(self.runs)
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -120,9 +121,14 @@ def fit_direction_model(train: DataFrame, label: str = "label") -> PipelineModel
     """Fit the up-versus-not-up forest on feature rows (refuses a single-class set)."""
     leaked = set(TARGETS) & set(c for c in train.columns if c in FEATURES)
     assert not leaked, f"target among the features: {leaked}"
-    _require_two_classes(train, label)
-    data = train.select(*FEATURES, F.col(label).cast("double").alias(label))
-    return forest_pipeline(label).fit(data)
+    data = train.select(*FEATURES, F.col(label).cast("double").alias(label)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        _require_two_classes(data, label)
+        # The forest reads its input several times (metadata, split candidates,
+        # bagging); the persisted rows spare re-deriving them from the sources.
+        return forest_pipeline(label).fit(data)
+    finally:
+        data.unpersist()
 
 
 def score(model: PipelineModel, rows: DataFrame, label: str = "label") -> DataFrame:
