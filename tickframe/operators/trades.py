@@ -23,8 +23,13 @@ def dedupe_trades(trades: DataFrame) -> DataFrame:
 
 
 def priced_trades(trades: DataFrame) -> DataFrame:
-    """Distinct trades with a usable price (above zero and not NaN)."""
-    return dedupe_trades(trades).where((F.col("price") > 0) & ~F.isnan("price"))
+    """Distinct trades with a usable price (above zero and not NaN).
+
+    Copies of a trade are identical rows, so filtering before de-duplication
+    keeps the same trades; it lets the price filter reach the Parquet scan and
+    keeps unusable prints out of the shuffle.
+    """
+    return dedupe_trades(trades.where((F.col("price") > 0) & ~F.isnan("price")))
 
 
 def _candle_aggs(order):
@@ -152,7 +157,7 @@ def late_trades(trades: DataFrame, late_seconds: float = 60.0) -> DataFrame:
 
 
 def _positive_trades(trades: DataFrame) -> DataFrame:
-    return dedupe_trades(trades).where(F.col("price") > 0)
+    return dedupe_trades(trades.where(F.col("price") > 0))
 
 
 def vwap_hourly(trades: DataFrame) -> DataFrame:
@@ -220,7 +225,7 @@ def hourly_median_price(trades: DataFrame) -> DataFrame:
 
 def outlier_prints(trades: DataFrame, threshold: float = 0.2) -> DataFrame:
     """Prints more than ``threshold`` away from the median price of their product and hour."""
-    t = dedupe_trades(trades).where(F.col("price") > 0)
+    t = _positive_trades(trades)
     medians = hourly_median_price(t)
     joined = t.withColumn("hour", F.date_trunc("hour", "ts")).join(medians, ["product_id", "hour"])
     dev = F.try_divide(F.col("price"), F.col("hour_median")) - 1
