@@ -52,11 +52,39 @@ def trade_candles(trades: DataFrame, width_seconds: int = 3600) -> DataFrame:
     Open and close are the prices of the earliest and latest trade by
     (ts, trade_id); buckets are epoch-aligned and keyed by their start; empty
     buckets give no row; a late trade counts in the bucket of its ts.
+
+    Plan: one hash shuffle on (product, bucket, ts), which spreads a hot
+    product evenly because timestamps are nearly unique. Inside it, copies are
+    dropped (identical rows share every key) and each timestamp keeps its
+    first and last print by trade id; the bucket roll-up then orders by ts
+    alone. Every ordering key is a single long, so all steps are hash
+    aggregations with map-side partial results, and no step sorts the feed.
     """
+    staged = (
+        trades.where((F.col("price") > 0) & ~F.isnan("price"))
+        .select("product_id", "trade_id", "ts", "price", "size",
+                floor_time(F.col("ts"), width_seconds).alias("time"))
+        .repartition("product_id", "time", "ts")
+        .dropDuplicates(["product_id", "time", "ts", "trade_id"])
+    )
+    per_ts = staged.groupBy("product_id", "time", "ts").agg(
+        F.min_by("price", "trade_id").alias("_first"),
+        F.max_by("price", "trade_id").alias("_last"),
+        F.max("price").alias("_high"),
+        F.min("price").alias("_low"),
+        F.sum("size").alias("_volume"),
+        F.count(F.lit(1)).alias("_trades"),
+    )
     return (
-        priced_trades(trades)
-        .groupBy("product_id", floor_time(F.col("ts"), width_seconds).alias("time"))
-        .agg(*_candle_aggs(F.struct("ts", "trade_id")))
+        per_ts.groupBy("product_id", "time")
+        .agg(
+            F.min_by("_first", "ts").alias("open"),
+            F.max("_high").alias("high"),
+            F.min("_low").alias("low"),
+            F.max_by("_last", "ts").alias("close"),
+            F.sum("_volume").alias("volume"),
+            F.sum("_trades").alias("trades"),
+        )
         .select(*CANDLE_OUT)
     )
 
