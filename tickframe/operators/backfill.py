@@ -191,18 +191,22 @@ def rejected_candle_rows(rows: DataFrame) -> DataFrame:
 
 
 def dedupe_candles(rows: DataFrame) -> DataFrame:
-    """One candle per run and time; the older window, then the later position, wins."""
-    winner = F.max_by(
-        F.struct("product_id", "open", "high", "low", "close", "volume"),
-        F.struct("page_no", "pos"),
-    )
+    """One candle per run and time; the older window, then the later position, wins.
+
+    The write order (page_no, pos) is packed into one long so that every
+    ``max_by`` keeps a fixed-width buffer and Spark can hash-aggregate.
+    """
+    order = F.col("page_no").cast("long") * F.lit(1 << 32) + F.col("pos").cast("long")
+    staged = rows.where(F.col("valid")).withColumn("_order", order)
     return (
-        rows.where(F.col("valid"))
-        .groupBy("run_id", "epoch")
-        .agg(winner.alias("c"))
+        staged.groupBy("run_id", "epoch")
+        .agg(
+            F.first("product_id").alias("product_id"),
+            *[F.max_by(c, "_order").alias(c) for c in ("open", "high", "low", "close", "volume")],
+        )
         .select(
-            "run_id", "c.product_id", F.timestamp_seconds("epoch").alias("time"),
-            "c.open", "c.high", "c.low", "c.close", "c.volume",
+            "run_id", "product_id", F.timestamp_seconds("epoch").alias("time"),
+            "open", "high", "low", "close", "volume",
         )
     )
 

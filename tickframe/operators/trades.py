@@ -135,8 +135,12 @@ def trade_sequence_gaps(trades: DataFrame, bucket_ids: int = 1 << 20) -> DataFra
     ordered scan of that range, holes across ranges from the per-range minima
     and maxima, so a hot product is spread over many tasks.
     """
-    ids = trades.select("product_id", "trade_id").distinct().withColumn(
-        "_b", F.floor(F.col("trade_id") / F.lit(bucket_ids))
+    # One shuffle on (product, id range) serves the de-duplication, the ordered
+    # scan inside each range and the per-range minima and maxima.
+    ids = (
+        trades.select("product_id", "trade_id", F.floor(F.col("trade_id") / F.lit(bucket_ids)).alias("_b"))
+        .repartition("product_id", "_b")
+        .dropDuplicates(["product_id", "_b", "trade_id"])
     )
     inner = Window.partitionBy("product_id", "_b").orderBy("trade_id")
     within = ids.withColumn("after_id", F.lag("trade_id").over(inner)).where(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickframe.operators import ticks as TK
 from tickframe.operators import trades as T
+from tickframe.session import broadcast_if_small
 from tickframe.sources.tables import read_table
 
 
@@ -87,7 +88,7 @@ def unknown_products(spark: SparkSession, data_dir: str) -> DataFrame:
             F.lit(name).alias("source"), "product_id", "n_rows"
         )
         counted = part if counted is None else counted.unionByName(part)
-    return counted.join(known, "product_id", "left_anti").select("source", "product_id", "n_rows")
+    return counted.join(broadcast_if_small(known), "product_id", "left_anti").select("source", "product_id", "n_rows")
 
 
 def inactive_product_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +102,7 @@ def inactive_product_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     events = trades.withColumn("source", F.lit("trades")).unionByName(ticks.withColumn("source", F.lit("ticks")))
     return (
-        events.join(delisted, "product_id")
+        events.join(broadcast_if_small(delisted), "product_id")
         .where(F.col("t") >= F.col("delisted_at"))
         .groupBy("source", "product_id", "delisted_at")
         .agg(F.count(F.lit(1)).alias("events"), F.min("t").alias("first_time"), F.max("t").alias("last_time"))
