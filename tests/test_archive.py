@@ -12,6 +12,7 @@ CASES = [
     ("rejected_history_lines", P.REJECTED_HISTORY_LINES_SQL, ["line_id"]),
     ("archive_format_census", P.ARCHIVE_FORMAT_CENSUS_SQL, ["path"]),
     ("tick_history_duplicates", P.TICK_HISTORY_DUPLICATES_SQL, ["first_line_id"]),
+    ("merge_tick_history", P.MERGE_TICK_HISTORY_SQL, ["source", "source_id"]),
 ]
 
 

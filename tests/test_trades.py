@@ -18,6 +18,7 @@ CASES = [
     ("volume_by_hour_of_day", P.VOLUME_BY_HOUR_OF_DAY_SQL, ["product_id", "hour_of_day"]),
     ("return_correlation", P.RETURN_CORRELATION_SQL, ["product_id"]),
     ("unknown_products", P.UNKNOWN_PRODUCTS_SQL, ["source", "product_id"]),
+    ("inactive_product_activity", P.INACTIVE_PRODUCT_ACTIVITY_SQL, ["source", "product_id"]),
 ]
 
 

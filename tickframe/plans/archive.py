@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tickframe.operators import ticks as TK
 from tickframe.session import scratch_path
 from tickframe.sources import archive as A
+from tickframe.plans.ticks import _POLL_OUTCOMES
 from tickframe.sources.tables import read_table
 
 
@@ -151,3 +152,12 @@ TICK_HISTORY_DUPLICATES_SQL = ARCHIVE_CHAIN + """
 SELECT min(line_id) AS first_line_id, product_id, "timestamp", price, count(*) AS copies
 FROM acc GROUP BY product_id, "timestamp", fetched_at, price, bid, ask, volume_24h HAVING count(*) >= 2
 """
+
+
+MERGE_TICK_HISTORY_SQL = ARCHIVE_CHAIN.rstrip() + ",\n" + _POLL_OUTCOMES.strip()[len("WITH"):] + """
+, u AS (SELECT 'archive' AS source, line_id AS source_id, product_id, "timestamp", fetched_at, price, bid, ask,
+               volume_24h FROM acc
+        UNION ALL SELECT 'poll', poll_id, product_id, "timestamp", fetched_at, price, bid, ask, volume_24h FROM k)
+SELECT source, min(source_id) AS source_id, product_id, "timestamp", fetched_at, price, bid, ask, volume_24h
+FROM u GROUP BY source, product_id, "timestamp", fetched_at, price, bid, ask, volume_24h
+"""

@@ -10,6 +10,7 @@ from tickframe.operators import ticks as TK
 from tickframe.operators import trades as TR
 from tickframe.operators.profile import describe
 from tickframe.plans.backfill import BACKFILL_CHAIN, history_frame
+from tickframe.plans.ticks import _POLL_OUTCOMES
 from tickframe.sources.tables import read_table
 
 
@@ -156,3 +157,10 @@ SELECT h.product_id, h."time", h."close" AS exch_close, tc.trade_close,
        10000 * (tc.trade_close - h."close") / h."close" AS close_diff_bps, h.volume AS exch_volume, tc.trade_volume
 FROM h JOIN tc USING (product_id, "time")
 """
+
+
+TICK_CANDLE_DIVERGENCE_SQL = _HOURLY.rstrip() + ",\n" + _POLL_OUTCOMES.strip()[len("WITH"):] + """
+SELECT k.poll_id, k.product_id, k."timestamp", k.price, h.low, h.high
+FROM k JOIN h ON h.product_id = k.product_id AND h."time" = date_trunc('hour', k."timestamp")
+WHERE k.price < h.low OR k.price > h.high
+"""

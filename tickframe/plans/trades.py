@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.operators import ticks as TK
+from tickframe.plans.ticks import _POLL_OUTCOMES
 from tickframe.operators import trades as T
 from tickframe.session import broadcast_if_small
 from tickframe.sources.tables import read_table
@@ -336,3 +337,17 @@ def upsert_trade_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     for day in days:
         merge_trade_batch(spark, trades.where(F.col("_arrival") == F.lit(day)).drop("_arrival"), day, store)
     return read_candle_store(spark, store)
+
+
+def _then(first: str, second: str) -> str:
+    """Join two WITH chains into one (the second's WITH becomes a comma)."""
+    return first.rstrip() + ",\n" + second.strip()[len("WITH"):]
+
+
+INACTIVE_PRODUCT_ACTIVITY_SQL = _then(_POLL_OUTCOMES, _DISTINCT_TRADES) + """
+, d AS (SELECT product_id, timezone('UTC', delisted_at) AS delisted_at FROM products WHERE delisted_at IS NOT NULL),
+e AS (SELECT 'trades' AS source, product_id, ts AS t FROM t
+      UNION ALL SELECT 'ticks', product_id, fetched_at FROM k)
+SELECT e.source, e.product_id, d.delisted_at, count(*) AS events, min(e.t) AS first_time, max(e.t) AS last_time
+FROM e JOIN d USING (product_id) WHERE e.t >= d.delisted_at GROUP BY 1, 2, 3
+"""
