@@ -181,9 +181,18 @@ def walk_forward_evaluation(features: DataFrame) -> DataFrame:
     One forest per month; the loop runs over calendar months (bounded by the
     covered time), each fit being a distributed job over the rows before it.
     """
-    staged = features.withColumn("_month", F.trunc("time", "month"))
+    staged = features.withColumn("_month", F.trunc("time", "month")).persist(StorageLevel.MEMORY_AND_DISK)
     months = [r["_month"] for r in staged.select("_month").distinct().orderBy("_month").collect()]
     spark = features.sparkSession
+    out = []
+    try:
+        out = _walk(staged, months)
+    finally:
+        staged.unpersist()
+    return spark.createDataFrame(out, "month DATE, train_rows BIGINT, test_rows BIGINT, test_up BIGINT, auc DOUBLE")
+
+
+def _walk(staged: DataFrame, months: list) -> list:
     out = []
     for month in months[1:]:
         train = staged.where(F.col("_month") < F.lit(month)).drop("_month")
@@ -198,7 +207,7 @@ def walk_forward_evaluation(features: DataFrame) -> DataFrame:
             continue
         r = auc(score(model, test)).first()
         out.append((month, train_rows, r["test_rows"], r["test_up"], r["auc"]))
-    return spark.createDataFrame(out, "month DATE, train_rows BIGINT, test_rows BIGINT, test_up BIGINT, auc DOUBLE")
+    return out
 
 
 def per_product_models(labelled: DataFrame, min_train_rows: int = 50, parallelism: int = 4,
@@ -209,7 +218,8 @@ def per_product_models(labelled: DataFrame, min_train_rows: int = 50, parallelis
     small thread pool, one per eligible product (at most the product list).
     """
     split = with_split(labelled, seed)
-    feats = split.select("product_id", "time", *FEATURES, F.col("target_up").alias("label"), "split")
+    feats = split.select("product_id", "time", *FEATURES, F.col("target_up").alias("label"), "split").persist(
+        StorageLevel.MEMORY_AND_DISK)
     eligible = (
         feats.where(F.col("split") == "train")
         .groupBy("product_id")
@@ -228,7 +238,7 @@ def per_product_models(labelled: DataFrame, min_train_rows: int = 50, parallelis
         return score(model, rows.where(F.col("split") == "test").drop("split"))
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        parts = list(pool.map(fit_one, products))
+        parts = [p.persist(StorageLevel.MEMORY_AND_DISK) for p in pool.map(fit_one, products)]
     result = parts[0]
     for p in parts[1:]:
         result = result.unionByName(p)
