@@ -20,6 +20,7 @@ CASES = [
     ("missing_pages", P.MISSING_PAGES_SQL, ["run_id", "page_no"]),
     ("candle_revisions", P.CANDLE_REVISIONS_SQL, ["product_id", "granularity", "time", "new_run_id"]),
     ("incremental_backfill_plan", P.INCREMENTAL_BACKFILL_PLAN_SQL, ["product_id", "page_no"]),
+    ("candles_outside_window", P.CANDLES_OUTSIDE_WINDOW_SQL, ["page_id", "pos"]),
 ]
 
 
@@ -114,3 +115,15 @@ def test_history_write_replaces_only_touched_partitions(spark, tmp_path):
     got = {(r["product_id"], r["run_id"]) for r in read_history(spark, path).collect()}
     assert got == {("A-USD", 3), ("B-USD", 2)}
     assert read_history(spark, path).where(F.col("product_id") == "A-USD").count() == 1
+
+
+def test_candle_outside_its_window_is_reported(spark):
+    # Made-up page: its second row is a day older than the window it answers.
+    body = "[[1704085200,100,106,101,105,5],[1703998800,1,2,1,2,1]]"
+    runs = spark.createDataFrame([(1, "ABC-USD", dt.datetime(2024, 1, 1, 6), 1, 3600, False)], RUNS)
+    t = dt.datetime(2024, 1, 1, 6)
+    pages = spark.createDataFrame([(100, 1, "ABC-USD", 0, t - dt.timedelta(hours=24), t, t, 200, 1, body, None)],
+                                  PAGES)
+    from tickframe.operators.backfill import candles_outside_window
+    got = candles_outside_window(Backfill(runs, pages)).collect()
+    assert [(r["pos"], r["time"]) for r in got] == [(1, dt.datetime(2023, 12, 31, 5))]

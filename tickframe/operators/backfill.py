@@ -370,3 +370,22 @@ def incremental_backfill_plan(history: DataFrame, as_of, granularity: int = 3600
     return plan_windows(latest, end, floor, span, ["product_id"]).select(
         "product_id", "page_no", "window_start", "window_end"
     )
+
+
+def candles_outside_window(bf: Backfill) -> DataFrame:
+    """Valid candle rows of kept pages whose bucket lies outside the page's request window.
+
+    A request for (window_start, window_end] should only return buckets that
+    start between the bucket holding window_start and window_end; anything
+    else points at a shifted or mislabelled page.
+    """
+    width = bf.runs.select("run_id", "granularity")
+    pages = bf.kept.select("page_id", "window_start", "window_end")
+    rows = bf.rows.where(F.col("valid")).select("page_id", "run_id", "page_no", "pos", "epoch")
+    joined = rows.join(pages, "page_id").join(width, "run_id")
+    first_bucket = F.unix_seconds("window_start") - F.pmod(F.unix_seconds("window_start"), F.col("granularity"))
+    outside = (F.col("epoch") < first_bucket) | (F.col("epoch") > F.unix_seconds("window_end"))
+    return joined.where(outside).select(
+        "run_id", "page_id", "page_no", "pos", F.timestamp_seconds("epoch").alias("time"),
+        "window_start", "window_end",
+    )

@@ -328,3 +328,17 @@ SELECT product_id, k::INT AS page_no,
        make_timestamp(end_us - k * 1080000000000) AS window_end
 FROM k
 """
+
+
+def candles_outside_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candle rows of kept pages that fall outside the window their page asked for."""
+    return B.candles_outside_window(backfill(spark, data_dir))
+
+
+CANDLES_OUTSIDE_WINDOW_SQL = BACKFILL_CHAIN + """
+SELECT t.run_id, t.page_id, t.page_no, t.pos, make_timestamp(t.epoch * 1000000) AS "time",
+       k.window_start, k.window_end
+FROM typed t JOIN kept k USING (page_id) JOIN runs r ON r.run_id = t.run_id
+WHERE t.valid AND (t.epoch < epoch(k.window_start)::BIGINT - (epoch(k.window_start)::BIGINT % r.granularity)
+                   OR t.epoch > epoch(k.window_end))
+"""
