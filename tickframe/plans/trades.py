@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -332,10 +334,15 @@ def upsert_trade_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     from tickframe.session import scratch_path
 
     store = scratch_path(spark, "trade_candles")
-    trades = _trades(spark, data_dir).withColumn("_arrival", F.to_date("received_at"))
-    days = [r["_arrival"] for r in trades.select("_arrival").distinct().orderBy("_arrival").collect()]
+    trades = _trades(spark, data_dir)
+    arrival = F.to_date("received_at")
+    days = [r[0] for r in trades.select(arrival.alias("d")).distinct().orderBy("d").collect()]
     for day in days:
-        merge_trade_batch(spark, trades.where(F.col("_arrival") == F.lit(day)).drop("_arrival"), day, store)
+        # A range on the raw column lets the scan skip row groups of other days.
+        start = datetime.datetime.combine(day, datetime.time())
+        batch = trades.where((F.col("received_at") >= F.lit(start))
+                             & (F.col("received_at") < F.lit(start + datetime.timedelta(days=1))))
+        merge_trade_batch(spark, batch, day, store)
     return read_candle_store(spark, store)
 
 
