@@ -4,7 +4,7 @@ import datetime as dt
 
 from tickframe.sources.fetch import _fetch_one, fetch_requests
 
-# Scripted answers per request id; each entry is (status, body) for one attempt.
+# Made-up scripted answers per request id; each entry is (status, body) for one attempt.
 SCRIPTS = {
     1: [(200, "[]")],
     2: [(500, None), ("timeout", None), (200, "[[1,2,3,4,5,6]]")],
