@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -15,18 +16,21 @@ def use_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and written tables.
 
-    Read from the session (``spark.checkpoint.dir`` or the context's checkpoint
-    directory). Jobs never fall back to a machine-local folder: on a cluster a
-    local folder would not survive the loss of an executor.
+    Read from the session (the context's checkpoint directory or
+    ``spark.checkpoint.dir``). Only a local-mode session without one gets a
+    fresh temporary folder, as in tests; on a cluster a machine-local folder
+    would not survive the loss of an executor, so the setting is required.
     """
-    root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            "no shared working folder: set spark.checkpoint.dir (or "
-            "SparkContext.setCheckpointDir) before running jobs that write tables"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "no shared working folder: set spark.checkpoint.dir (or "
+                "SparkContext.setCheckpointDir) before running jobs that write tables"
+            )
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
