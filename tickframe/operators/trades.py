@@ -282,10 +282,16 @@ def volume_by_hour_of_day(trades: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_trades_daily(trades: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimate of distinct trade ids per product and day; copies never inflate it."""
+def approx_distinct_trades_daily(trades: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Sketch estimate of distinct trade ids per product and day; copies never inflate it.
+
+    The DataSketches HLL sketch keeps small sets exactly (a list of hashed
+    coupons) and switches to registers as a day fills, so quiet products are
+    counted exactly and busy ones within about 1% at ``lg_config_k = 14``
+    (at most 8 KB per sketch). Partial sketches merge across tasks.
+    """
     return trades.groupBy("product_id", F.to_date("ts").alias("day")).agg(
-        F.approx_count_distinct("trade_id", rsd).alias("trades_approx")
+        F.hll_sketch_estimate(F.hll_sketch_agg("trade_id", lg_config_k)).alias("trades_approx")
     )
 
 
