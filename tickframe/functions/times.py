@@ -24,14 +24,17 @@ def iso_instant(text: Column) -> Column:
 
 
 def ts_to_micros(ts: Column) -> Column:
+    """Microseconds since the epoch of a timestamp."""
     return F.unix_micros(ts)
 
 
 def micros_to_ts(micros: Column) -> Column:
+    """Timestamp from microseconds since the epoch."""
     return F.timestamp_micros(micros)
 
 
 def epoch_seconds(ts: Column) -> Column:
+    """Whole seconds since the epoch of a timestamp."""
     return F.unix_seconds(ts)
 
 

@@ -86,6 +86,7 @@ def chronological_split(labelled: DataFrame, test_fraction: float = 0.2) -> Data
 
 
 def with_split(labelled: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
+    """Labelled rows with their hash split (train or test) as a column."""
     split = F.when(split_hash(seed) < TEST_PERCENT, F.lit("test")).otherwise(F.lit("train"))
     return labelled.withColumn("split", split)
 
@@ -111,6 +112,7 @@ def _require_two_classes(train: DataFrame, label: str) -> None:
 
 
 def forest_pipeline(label: str = "label", **overrides) -> Pipeline:
+    """Assembler plus random forest with the direction model's settings."""
     params = {**FOREST, **overrides}
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="error")
     forest = RandomForestClassifier(featuresCol="features", labelCol=label, **params)

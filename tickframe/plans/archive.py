@@ -18,22 +18,27 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_tick_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted archive lines as a typed tick table."""
     return A.read_tick_history(_lines(spark, data_dir))
 
 
 def rejected_history_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive lines that cannot become ticks, with the first reason that applies."""
     return A.rejected_history_lines(_lines(spark, data_dir))
 
 
 def archive_format_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per archive file: lines by condition and format."""
     return A.archive_format_census(_lines(spark, data_dir))
 
 
 def tick_history_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings the archive recorded more than once."""
     return A.tick_history_duplicates(A.read_tick_history(_lines(spark, data_dir)))
 
 
 def merged_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive ticks and poll ticks merged, each reading once per source (not written)."""
     archive = A.read_tick_history(_lines(spark, data_dir))
     ticks = TK.ok_ticks(read_table(spark, data_dir, "ticker_polls"))
     return A.merge_tick_history(archive, ticks)

@@ -37,6 +37,7 @@ class BackfillRefused(RuntimeError):
 
 
 def backfill(spark: SparkSession, data_dir: str) -> B.Backfill:
+    """The backfill stages over a data folder's runs and landed pages."""
     return B.Backfill(read_table(spark, data_dir, "backfill_runs"), read_table(spark, data_dir, "candle_pages"))
 
 
@@ -46,6 +47,7 @@ def backfill_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each run's sequential backfill would have stopped, and why."""
     return backfill(spark, data_dir).cutoff
 
 
@@ -55,22 +57,27 @@ def backfill_candles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_candle_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Malformed elements of the pages each run keeps."""
     return backfill(spark, data_dir).rejected
 
 
 def backfill_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per kept page: window, elements returned, new and running distinct candles."""
     return backfill(spark, data_dir).progress()
 
 
 def backfill_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One status line per backfill run with its write verdict."""
     return backfill(spark, data_dir).run_report()
 
 
 def missing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Planned request windows for which nothing was ever landed."""
     return B.missing_pages(read_table(spark, data_dir, "backfill_runs"), read_table(spark, data_dir, "candle_pages"))
 
 
 def candle_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candles that changed between consecutive accepted runs of a product and width."""
     return backfill(spark, data_dir).revisions()
 
 
@@ -95,6 +102,7 @@ def write_history(history: DataFrame, path: str) -> None:
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
+    """Read a stored candle history under its declared schema."""
     return spark.read.schema(HISTORY_SCHEMA).parquet(path).select(*HISTORY_COLUMNS)
 
 
@@ -124,6 +132,7 @@ def candle_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_backfill_plan(spark: SparkSession, data_dir: str, as_of: str = "2026-01-01 00:00:00") -> DataFrame:
+    """Windows needed to bring each hourly history up to ``as_of``."""
     return B.incremental_backfill_plan(history_frame(spark, data_dir), as_of)
 
 

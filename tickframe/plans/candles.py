@@ -15,57 +15,70 @@ from tickframe.sources.tables import read_table
 
 
 def resample_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily candles rolled up from the hourly history."""
     return C.resample_daily(history_frame(spark, data_dir))
 
 
 def candle_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing hours inside each product's hourly history."""
     return C.candle_gaps(history_frame(spark, data_dir))
 
 
 def candle_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored candles breaking a candle law, with the first law broken."""
     return C.candle_integrity(history_frame(spark, data_dir))
 
 
 def candle_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of expected buckets present between each history's first and last candle."""
     return C.candle_coverage(history_frame(spark, data_dir))
 
 
 def head_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first five candles of each product and width."""
     return C.head_candles(history_frame(spark, data_dir), 5)
 
 
 def describe_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact profile of each candle column per product and width."""
     return describe(history_frame(spark, data_dir), ["product_id", "granularity"], C.HISTORY_COLUMNS[3:])
 
 
 def approx_describe_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The candle profile with sketch-based quartiles for long histories."""
     return describe(history_frame(spark, data_dir), ["product_id", "granularity"], C.HISTORY_COLUMNS[3:],
                     approximate=True)
 
 
 def candle_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trade-built hourly candles beside the exchange's for the same hour."""
     trade_side = TR.trade_candles(read_table(spark, data_dir, "trades"), 3600)
     return C.candle_reconciliation(trade_side, history_frame(spark, data_dir))
 
 
 def tick_candle_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ok ticks priced outside the high-low range of their hour's candle."""
     ticks = TK.ok_ticks(read_table(spark, data_dir, "ticker_polls"))
     return C.tick_candle_divergence(ticks, history_frame(spark, data_dir))
 
 
 def rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-step return, 24-candle moving average and return volatility."""
     return X.rolling_features(history_frame(spark, data_dir), 24)
 
 
 def ewma_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exponentially weighted average of the hourly close per product."""
     return X.ewma_close(history_frame(spark, data_dir), 2.0 / 25.0)
 
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Largest peak-to-trough fall of each product's hourly close."""
     return X.max_drawdown(history_frame(spark, data_dir))
 
 
 def top_movers_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the five products whose daily candle rose the most."""
     return C.top_movers_daily(C.resample_daily(history_frame(spark, data_dir)), 5)
 
 

@@ -31,6 +31,7 @@ def _span(df: DataFrame, time_col: str, prefix: str) -> DataFrame:
 
 
 def product_data_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per listed product: records and time span in every source."""
     products = read_table(spark, data_dir, "products").select("product_id", "status", "listed_at", "delisted_at")
     parts = [
         _span(TR.dedupe_trades(read_table(spark, data_dir, "trades")), "ts", "trades"),

@@ -18,52 +18,64 @@ def label_candles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def direction_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored hourly candles labelled with the next close and the up flag."""
     return M.direction_labels(history_frame(spark, data_dir))
 
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow-listed features and the direction label, no target among them."""
     return M.feature_table(direction_labels(spark, data_dir))
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hash split of the labelled candles into train and test."""
     return M.train_test_split(direction_labels(spark, data_dir))
 
 
 def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product, the latest fifth of labelled candles as test."""
     return M.chronological_split(direction_labels(spark, data_dir))
 
 
 def describe_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile of features and targets per product."""
     labelled = direction_labels(spark, data_dir)
     return describe(labelled, ["product_id"], [*M.FEATURES, *M.TARGETS])
 
 
 def label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and up share per product and split."""
     return M.label_balance(direction_labels(spark, data_dir))
 
 
 def score_direction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test candles scored by the forest fitted on the train split."""
     return M.score_direction(direction_labels(spark, data_dir))
 
 
 def direction_model_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test size, up rows and ROC AUC of the direction model."""
     return M.auc(score_direction(spark, data_dir))
 
 
 def walk_forward_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly retrain-and-test evaluation on earlier months only."""
     return M.walk_forward_evaluation(feature_table(spark, data_dir))
 
 
 def per_product_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One forest per product with enough two-class train rows, scored on its test rows."""
     return M.per_product_models(direction_labels(spark, data_dir))
 
 
 def predict_next_move(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that each product's latest hourly candle is followed by a higher close."""
     history = history_frame(spark, data_dir)
     return M.predict_next_move(M.direction_labels(history), history)
 
 
 def next_close_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Linear prediction of the next hourly close for the test rows."""
     return M.next_close_regression(direction_labels(spark, data_dir))
 
 

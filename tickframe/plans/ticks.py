@@ -18,6 +18,7 @@ def _polls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ok_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean tick of every distinct ok poll."""
     return T.ok_ticks(_polls(spark, data_dir))
 
 
@@ -27,26 +28,32 @@ def ingest_ticker_polls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_polls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct poll that yields no tick, with its outcome."""
     return T.rejected_polls(_polls(spark, data_dir))
 
 
 def ingest_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct polls per product and outcome."""
     return T.ingest_outcomes(_polls(spark, data_dir))
 
 
 def latest_tick(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most recent ok tick of each product."""
     return T.latest_tick(ok_ticks(spark, data_dir))
 
 
 def poll_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches over six hours without a valid reading per product."""
     return T.poll_gaps(ok_ticks(spark, data_dir))
 
 
 def daily_poll_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Polls and outcomes per product and day."""
     return T.daily_poll_health(_polls(spark, data_dir))
 
 
 def run_status_by_day(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+    """Products without a valid reading per day and the day's exit status."""
     return T.run_status_by_day(_polls(spark, data_dir), as_of)
 
 
@@ -60,26 +67,32 @@ def run_exit_code(spark: SparkSession, data_dir: str, as_of: str) -> int:
 
 
 def late_polls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch-to-landing delays per product and day."""
     return T.late_polls(_polls(spark, data_dir))
 
 
 def tick_age_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distribution of tick age at capture per product."""
     return T.tick_age_quantiles(_polls(spark, data_dir))
 
 
 def tick_spread_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily bid-ask spread statistics per product."""
     return T.tick_spread_daily(ok_ticks(spark, data_dir))
 
 
 def crossed_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ok ticks whose bid exceeds the ask."""
     return T.crossed_quotes(ok_ticks(spark, data_dir))
 
 
 def hourly_tick_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly price bars from polled ticks."""
     return T.hourly_tick_bars(ok_ticks(spark, data_dir))
 
 
 def tick_price_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ok ticks more than 20% away from the product's previous tick."""
     return T.tick_price_jumps(ok_ticks(spark, data_dir))
 
 

@@ -29,46 +29,57 @@ def ohlcv_candles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ohlcv_candles_widths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trade candles at five minutes, one hour and one day in one job."""
     return T.trade_candles_widths(_trades(spark, data_dir), (300, 3600, 86400))
 
 
 def trade_sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holes in each product's trade id sequence."""
     return T.trade_sequence_gaps(_trades(spark, data_dir))
 
 
 def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silences over thirty minutes between a product's trades."""
     return T.feed_outages(_trades(spark, data_dir))
 
 
 def late_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivery delays of trades per product and day."""
     return T.late_trades(_trades(spark, data_dir))
 
 
 def vwap_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume-weighted price and notional per product and hour."""
     return T.vwap_hourly(_trades(spark, data_dir))
 
 
 def side_imbalance_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buyer versus seller volume per product and hour."""
     return T.side_imbalance_hourly(_trades(spark, data_dir))
 
 
 def outlier_prints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prints more than 20% away from their hour's median price."""
     return T.outlier_prints(_trades(spark, data_dir))
 
 
 def volume_by_hour_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each product's volume by UTC hour of day."""
     return T.volume_by_hour_of_day(_trades(spark, data_dir))
 
 
 def approx_distinct_trades_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch count of distinct trades per product and day."""
     return T.approx_distinct_trades_daily(_trades(spark, data_dir))
 
 
 def approx_trade_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact trade count and approximate median and tail of size per product."""
     return T.approx_trade_size_quantiles(_trades(spark, data_dir))
 
 
 def return_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of hourly trade returns with the busiest product's."""
     return T.return_correlation(_trades(spark, data_dir))
 
 
@@ -256,6 +267,7 @@ def write_deduped_trades(trades: DataFrame, path: str) -> None:
 
 
 def read_deduped_trades(spark: SparkSession, path: str) -> DataFrame:
+    """Read the stored de-duplicated trade table."""
     return spark.read.schema(TRADE_TABLE_SCHEMA).parquet(path).select(*T.TRADE_COLUMNS)
 
 
@@ -323,6 +335,7 @@ def merge_trade_batch(spark: SparkSession, batch: DataFrame, batch_day, store: s
 
 
 def read_candle_store(spark: SparkSession, store: str) -> DataFrame:
+    """Read the stored hourly candles kept by the daily merge."""
     return spark.read.schema(
         "time TIMESTAMP, open DOUBLE, high DOUBLE, low DOUBLE, close DOUBLE, volume DOUBLE, trades BIGINT, "
         "product_id STRING, day DATE"

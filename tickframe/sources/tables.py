@@ -16,6 +16,7 @@ from tickframe.session import use_utc
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of a landing table inside a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
