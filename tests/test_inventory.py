@@ -12,3 +12,9 @@ def test_matches_reference_sql(spark, duck, sf_dir):
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir):
     check_query(spark, duck_for(odd_dir), P.product_data_inventory, odd_dir, P.PRODUCT_DATA_INVENTORY_SQL,
                 ["product_id"])
+
+
+def test_retry_summary_matches_reference_sql(spark, duck, sf_dir, odd_dir):
+    key = ["source", "attempts", "status", "succeeded"]
+    check_query(spark, duck, P.retry_summary, sf_dir, P.RETRY_SUMMARY_SQL, key)
+    check_query(spark, duck_for(odd_dir), P.retry_summary, odd_dir, P.RETRY_SUMMARY_SQL, key)

@@ -66,3 +66,28 @@ SELECT p.product_id, p.status, timezone('UTC', p.listed_at) AS listed_at, timezo
 FROM products p LEFT JOIN a1 USING (product_id) LEFT JOIN a2 USING (product_id) LEFT JOIN a3 USING (product_id)
 LEFT JOIN a4 USING (product_id)
 """)
+
+
+def retry_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed responses of both fetchers by attempts used, final status and success.
+
+    Each poll and each page counts once (copies share their id). A null status
+    (no response at all) is a value of its own. Used to tune retry counts and
+    pauses: many successes on the last attempt call for more attempts or longer
+    pauses, many exhausted 429s for a slower request rate.
+    """
+    polls = read_table(spark, data_dir, "ticker_polls").dropDuplicates(["poll_id"]).select(
+        F.lit("ticker").alias("source"), "attempts", "status", F.col("body").isNotNull().alias("succeeded"))
+    pages = read_table(spark, data_dir, "candle_pages").dropDuplicates(["page_id"]).select(
+        F.lit("candles").alias("source"), "attempts", "status", F.col("body").isNotNull().alias("succeeded"))
+    return polls.unionByName(pages).groupBy("source", "attempts", "status", "succeeded").agg(
+        F.count(F.lit(1)).alias("responses"))
+
+
+RETRY_SUMMARY_SQL = """
+WITH p AS (SELECT DISTINCT poll_id, attempts, status, body IS NOT NULL AS succeeded FROM ticker_polls),
+c AS (SELECT DISTINCT page_id, attempts, status, body IS NOT NULL AS succeeded FROM candle_pages)
+SELECT 'ticker' AS source, attempts, status, succeeded, count(*) AS responses FROM p GROUP BY ALL
+UNION ALL
+SELECT 'candles', attempts, status, succeeded, count(*) FROM c GROUP BY ALL
+"""
