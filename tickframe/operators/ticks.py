@@ -218,17 +218,29 @@ def crossed_quotes(ticks: DataFrame) -> DataFrame:
 
 
 def hourly_tick_bars(ticks: DataFrame) -> DataFrame:
-    """Hourly price bars from polled ticks; order within an hour is (timestamp, fetched_at, poll_id)."""
-    order = F.struct("timestamp", "fetched_at", "poll_id")
-    return (
-        ticks.groupBy("product_id", F.date_trunc("hour", "timestamp").alias("hour"))
-        .agg(
-            F.min_by("price", order).alias("open"),
-            F.max("price").alias("high"),
-            F.min("price").alias("low"),
-            F.max_by("price", order).alias("close"),
-            F.count(F.lit(1)).alias("ticks"),
-        )
+    """Hourly price bars from polled ticks; order within an hour is (timestamp, fetched_at, poll_id).
+
+    One hash shuffle on (product, hour, timestamp) feeds three hash
+    aggregations, each ordering by one long key (poll_id, then fetched_at,
+    then timestamp), so no step sorts the ticks.
+    """
+    staged = ticks.select(
+        "product_id", F.date_trunc("hour", "timestamp").alias("hour"), "timestamp", "fetched_at", "poll_id", "price"
+    ).repartition("product_id", "hour", "timestamp")
+    by_fetch = staged.groupBy("product_id", "hour", "timestamp", "fetched_at").agg(
+        F.min_by("price", "poll_id").alias("_first"), F.max_by("price", "poll_id").alias("_last"),
+        F.max("price").alias("_high"), F.min("price").alias("_low"), F.count(F.lit(1)).alias("_n"),
+    )
+    by_time = by_fetch.groupBy("product_id", "hour", "timestamp").agg(
+        F.min_by("_first", "fetched_at").alias("_first"), F.max_by("_last", "fetched_at").alias("_last"),
+        F.max("_high").alias("_high"), F.min("_low").alias("_low"), F.sum("_n").alias("_n"),
+    )
+    return by_time.groupBy("product_id", "hour").agg(
+        F.min_by("_first", "timestamp").alias("open"),
+        F.max("_high").alias("high"),
+        F.min("_low").alias("low"),
+        F.max_by("_last", "timestamp").alias("close"),
+        F.sum("_n").alias("ticks"),
     )
 
 
