@@ -101,15 +101,19 @@ def ingest_outcomes(polls: DataFrame) -> DataFrame:
 
 
 def latest_tick(ticks: DataFrame) -> DataFrame:
-    """The most recent ok tick of each product (ties: later fetch, then larger poll id)."""
-    best = F.max_by(
-        F.struct("poll_id", "timestamp", "fetched_at", "price"),
-        F.struct("timestamp", "fetched_at", "poll_id"),
-    )
+    """The most recent ok tick of each product (ties: later fetch, then larger poll id).
+
+    A hash aggregation finds each product's newest timestamp; a semi-join on
+    that one row per product keeps only the ticks at it, and the tie-break by
+    (fetched_at, poll_id) runs on those few rows.
+    """
+    newest = ticks.groupBy("product_id").agg(F.max("timestamp").alias("timestamp"))
+    at_newest = ticks.join(newest, ["product_id", "timestamp"], "left_semi")
+    best = F.max_by(F.struct("poll_id", "fetched_at", "price"), F.struct("fetched_at", "poll_id"))
     return (
-        ticks.groupBy("product_id")
+        at_newest.groupBy("product_id", "timestamp")
         .agg(best.alias("t"))
-        .select("product_id", "t.poll_id", "t.timestamp", "t.fetched_at", "t.price")
+        .select("product_id", "t.poll_id", "timestamp", "t.fetched_at", "t.price")
     )
 
 
