@@ -283,7 +283,12 @@ def dedupe_trades_stored(spark: SparkSession, data_dir: str) -> DataFrame:
 CONTRIBUTION_SCHEMA = (
     "product_id STRING, time TIMESTAMP, open_key STRUCT<ts: TIMESTAMP, trade_id: BIGINT>, open DOUBLE, "
     "close_key STRUCT<ts: TIMESTAMP, trade_id: BIGINT>, close DOUBLE, high DOUBLE, low DOUBLE, "
-    "volume DOUBLE, trades BIGINT, batch_day DATE"
+    "volume DOUBLE, trades BIGINT, day DATE, batch_day DATE"
+)
+
+CANDLE_STORE_SCHEMA = (
+    "product_id STRING, time TIMESTAMP, open DOUBLE, high DOUBLE, low DOUBLE, close DOUBLE, volume DOUBLE, "
+    "trades BIGINT, day DATE"
 )
 
 
@@ -291,12 +296,12 @@ def merge_trade_batch(spark: SparkSession, batch: DataFrame, batch_day, store: s
     """Merge one day's arriving trades into the stored hourly candles at ``store``.
 
     The batch's partial candles (with the (ts, trade_id) of their first and last
-    trade, so they can be merged) are written to the contributions folder of
-    that day, replacing any earlier run of the same batch. The candles of the
-    hours the batch touched are then recomputed from all contributions and the
-    touched (product, day) partitions of the candle table are replaced. Copies
-    of a trade are identical and so arrive in the same batch, where they are
-    de-duplicated.
+    trade, so they can be merged) are written to the contributions table,
+    partitioned by candle day and batch day; re-running a batch replaces only
+    its own files. The candle days the batch touched are then recomputed from
+    their contributions (a pruned read) and only those day partitions of the
+    candle table are replaced. Copies of a trade are identical and so arrive in
+    the same batch, where they are de-duplicated.
     """
     order = F.struct("ts", "trade_id")
     partial = (
@@ -308,17 +313,22 @@ def merge_trade_batch(spark: SparkSession, batch: DataFrame, batch_day, store: s
             F.max("price").alias("high"), F.min("price").alias("low"),
             F.sum("size").alias("volume"), F.count(F.lit(1)).alias("trades"),
         )
+        .withColumn("day", F.to_date("time"))
+        .withColumn("batch_day", F.lit(batch_day).cast("date"))
     )
-    batch_path = f"{store}/contributions/batch_day={batch_day}"
-    partial.write.mode("overwrite").parquet(batch_path)
-    contributions = spark.read.schema(CONTRIBUTION_SCHEMA).parquet(f"{store}/contributions")
-    touched = (
-        contributions.where(F.col("batch_day") == F.lit(batch_day))
-        .select("product_id", F.to_date("time").alias("day")).distinct()
+    (
+        partial.repartition("day")
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy("day", "batch_day").parquet(f"{store}/contributions")
     )
+    contributions = spark.read.schema(CONTRIBUTION_SCHEMA).parquet(f"{store}/contributions")
+    # The days a batch touches are its arrival day and the few days its late trades belong to.
+    days = [r[0] for r in contributions.where(F.col("batch_day") == F.lit(batch_day).cast("date"))
+            .select("day").distinct().collect()]
+    if not days:
+        return
     merged = (
-        contributions.withColumn("day", F.to_date("time"))
-        .join(touched, ["product_id", "day"], "left_semi")
+        contributions.where(F.col("day").isin(days))
         .groupBy("product_id", "day", "time")
         .agg(
             F.min_by("open", F.col("open_key")).alias("open"), F.max("high").alias("high"),
@@ -327,19 +337,16 @@ def merge_trade_batch(spark: SparkSession, batch: DataFrame, batch_day, store: s
         )
     )
     (
-        merged.repartition("product_id", "day")
-        .sortWithinPartitions("time")
+        merged.repartition("day")
+        .sortWithinPartitions("product_id", "time")
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("product_id", "day").parquet(f"{store}/candles")
+        .partitionBy("day").parquet(f"{store}/candles")
     )
 
 
 def read_candle_store(spark: SparkSession, store: str) -> DataFrame:
     """Read the stored hourly candles kept by the daily merge."""
-    return spark.read.schema(
-        "time TIMESTAMP, open DOUBLE, high DOUBLE, low DOUBLE, close DOUBLE, volume DOUBLE, trades BIGINT, "
-        "product_id STRING, day DATE"
-    ).parquet(f"{store}/candles").select(*T.CANDLE_OUT)
+    return spark.read.schema(CANDLE_STORE_SCHEMA).parquet(f"{store}/candles").select(*T.CANDLE_OUT)
 
 
 def upsert_trade_candles(spark: SparkSession, data_dir: str) -> DataFrame:
