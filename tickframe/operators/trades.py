@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.functions import floor_time
+from tickframe.session import checkpoint_root
 from tickframe.operators.ordered import bucketed_gaps
 
 TRADE_COLUMNS = ["trade_id", "product_id", "ts", "price", "size", "side", "received_at"]
@@ -117,7 +118,11 @@ def trade_candles_widths(trades: DataFrame, widths=(300, 3600, 86400)) -> DataFr
     for wider, finer in zip(widths[1:], widths[:-1]):
         if wider % finer:
             raise ValueError(f"width {wider} is not a multiple of {finer}")
-    level = trade_candles(trades, widths[0])
+    # The finest candles feed every wider width; a reliable checkpoint in the
+    # shared folder computes them once instead of once per output branch, and
+    # they are far smaller than the feed.
+    checkpoint_root(trades.sparkSession)
+    level = trade_candles(trades, widths[0]).checkpoint(eager=True)
     out = [level.select(F.lit(widths[0]).alias("width"), *CANDLE_OUT)]
     for w in widths[1:]:
         level = roll_up_candles(level, w)
