@@ -324,7 +324,10 @@ def return_correlation(trades: DataFrame) -> DataFrame:
     return series has one row per hour of the covered span, so it joins every
     other product on the hour without shuffling the others by product.
     """
-    candles = trade_candles(trades, 3600).select("product_id", "time", "close")
+    # The hourly closes feed a self-join and both sides of the comparison;
+    # checkpointing them computes the candles once.
+    checkpoint_root(trades.sparkSession)
+    candles = trade_candles(trades, 3600).select("product_id", "time", "close").checkpoint(eager=True)
     prev = candles.select("product_id", (F.col("time") + F.expr("INTERVAL 1 HOUR")).alias("time"),
                           F.col("close").alias("_prev_close"))
     returns = candles.join(prev, ["product_id", "time"]).select(
