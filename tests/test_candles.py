@@ -19,6 +19,7 @@ CASES = [
     (C, "max_drawdown", C.MAX_DRAWDOWN_SQL, ["product_id"]),
     (C, "top_movers_daily", C.TOP_MOVERS_DAILY_SQL, ["day", "rank"]),
     (C, "candle_reconciliation", C.CANDLE_RECONCILIATION_SQL, ["product_id", "time"]),
+    (C, "ewma_close", C.EWMA_CLOSE_SQL, ["product_id", "time"]),
     (C, "tick_candle_divergence", C.TICK_CANDLE_DIVERGENCE_SQL, ["poll_id"]),
     (M, "direction_labels", M.DIRECTION_LABELS_SQL, ["product_id", "time"]),
     (M, "feature_table", M.FEATURE_TABLE_SQL, ["product_id", "time"]),

@@ -177,3 +177,14 @@ SELECT k.poll_id, k.product_id, k."timestamp", k.price, h.low, h.high
 FROM k JOIN h ON h.product_id = k.product_id AND h."time" = date_trunc('hour', k."timestamp")
 WHERE k.price < h.low OR k.price > h.high
 """
+
+# The recursion needs WITH RECURSIVE at the head of the chain.
+EWMA_CLOSE_SQL = "WITH RECURSIVE" + _HOURLY.strip()[len("WITH"):] + """
+, n AS (SELECT product_id, "time", "close",
+               row_number() OVER (PARTITION BY product_id ORDER BY "time") AS rn FROM h),
+r AS (SELECT product_id, rn, "time", "close", "close" AS ema FROM n WHERE rn = 1
+      UNION ALL
+      SELECT n.product_id, n.rn, n."time", n."close", (2.0 / 25.0) * n."close" + (1 - 2.0 / 25.0) * r.ema
+      FROM r JOIN n ON n.product_id = r.product_id AND n.rn = r.rn + 1)
+SELECT product_id, "time", "close", ema FROM r
+"""
