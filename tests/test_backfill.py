@@ -127,3 +127,31 @@ def test_candle_outside_its_window_is_reported(spark):
     from tickframe.operators.backfill import candles_outside_window
     got = candles_outside_window(Backfill(runs, pages)).collect()
     assert [(r["pos"], r["time"]) for r in got] == [(1, dt.datetime(2023, 12, 31, 5))]
+
+
+def test_incremental_plan_stops_at_the_latest_candle(spark):
+    from tickframe.operators.backfill import incremental_backfill_plan
+
+    schema = ("product_id STRING, granularity INT, time TIMESTAMP, open DOUBLE, high DOUBLE, low DOUBLE, "
+              "close DOUBLE, volume DOUBLE, run_id BIGINT")
+    history = spark.createDataFrame([
+        ("A-USD", 3600, dt.datetime(2025, 12, 31, 1), 1.0, 1.0, 1.0, 1.0, 1.0, 1),
+        ("B-USD", 3600, dt.datetime(2026, 1, 1, 0), 1.0, 1.0, 1.0, 1.0, 1.0, 2),
+        ("C-USD", 86400, dt.datetime(2025, 1, 1), 1.0, 1.0, 1.0, 1.0, 1.0, 3),
+    ], schema)
+    plan = incremental_backfill_plan(history, "2026-01-01 00:00:00").collect()
+    assert [(r["product_id"], r["page_no"], r["window_start"], r["window_end"]) for r in plan] == [
+        ("A-USD", 0, dt.datetime(2025, 12, 31, 1), dt.datetime(2026, 1, 1))]
+
+
+def test_strict_history_job_fails_visibly_but_keeps_accepted(spark, tmp_path):
+    from tickframe.plans.backfill import BackfillRefused, candle_history_job, read_history
+
+    runs = spark.createDataFrame([(1, "A-USD", dt.datetime(2024, 1, 1, 6), 200, 3600, False),
+                                  (2, "B-USD", dt.datetime(2024, 1, 1, 6), 1, 3600, False)], RUNS)
+    pages = _pages(spark, ["[[1704085200,100,106,101,105,5]]", None], 1, "A-USD").unionByName(
+        _pages(spark, ["[[1704085200,200,206,201,205,5]]"], 2, "B-USD"))
+    path = str(tmp_path / "history")
+    with pytest.raises(BackfillRefused):
+        candle_history_job(Backfill(runs, pages), path, strict=True)
+    assert {r["product_id"] for r in read_history(spark, path).collect()} == {"B-USD"}
