@@ -4,10 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tickframe.session import checkpoint_root
+from tickframe.session import scratch_path
 
 
 def stored(frame: DataFrame) -> DataFrame:
-    """``frame``, computed once and read back from the session's checkpoint folder."""
-    checkpoint_root(frame.sparkSession)
-    return frame.checkpoint()
+    """``frame``, computed once and read back as a table in the session's checkpoint folder.
+
+    Spark knows the size of such a table, so it broadcasts it in joins only if it is small.
+    """
+    path = scratch_path(frame.sparkSession, "stored")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
