@@ -16,7 +16,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,13 +34,18 @@ def block_count(docs: DataFrame, text: str, block_bytes: int = BLOCK_BYTES) -> i
     return max(1, math.ceil((total or 0) / block_bytes))
 
 
-def pack_blocks(docs: DataFrame, keys: list[str], blocks: int) -> DataFrame:
+def block_of(keys: list[str | Column], blocks: int) -> Column:
+    """The block that a row with these keys belongs to."""
+    return F.pmod(F.xxhash64(*keys), F.lit(blocks)).cast("int").alias("block")
+
+
+def pack_blocks(docs: DataFrame, keys: list[str | Column], blocks: int) -> DataFrame:
     """``docs`` as rows (block, data): whole rows in compressed Arrow streams.
 
     ``keys`` are the columns whose hash picks a row's block.
     """
     rows = docs.select(
-        F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(blocks)).cast("int").alias("block"),
+        block_of(keys, blocks),
         F.struct(*[F.col(c) for c in docs.columns]).alias("row"),
     )
 
