@@ -144,7 +144,7 @@ def remove_repeated_bytes(
             text, at = block.text[_spread(first, size)[0]], np.r_[0, np.cumsum(size)]
             edge = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1], True]) if len(one) else []
             rows = [
-                {"bucket": int(bucket[a]), "block": number(asked), "items": items[a:b].tobytes(), "cuts": cuts[a:b].tobytes(), "text": text[at[a] : at[b]].tobytes()}
+                {"bucket": int(bucket[a]), "block": number(asked), "items": items[a:b].tobytes(), "cuts": cuts[a:b].tobytes(), "text": pa.compress(text[at[a] : at[b]].tobytes(), "zstd", asbytes=True)}
                 for a, b in zip(edge[:-1], edge[1:])
             ]
         kinds = [("bucket", pa.int32()), ("block", pa.int32()), ("items", pa.binary()), ("cuts", pa.binary()), ("text", pa.binary())]
@@ -153,9 +153,10 @@ def remove_repeated_bytes(
     def judge(table: pa.Table) -> pa.Table:
         parts = [np.frombuffer(x, _ITEM) for x in table["items"].to_pylist()]
         items, cuts = np.concatenate(parts), np.frombuffer(b"".join(table["cuts"].to_pylist()), _CUT)
-        text = np.frombuffer(b"".join(table["text"].to_pylist()), np.uint8)
         count = cuts["count"].astype(np.int64)
         size = count + length - 1
+        packed_sizes = np.add.reduceat(size, np.cumsum([0] + [len(p) for p in parts[:-1]])).tolist()
+        text = np.frombuffer(b"".join(pa.decompress(t, n, "zstd", asbytes=True) for t, n in zip(table["text"].to_pylist(), packed_sizes)), np.uint8)
         first = np.cumsum(size) - size
         # Pieces that are equal in full need one sorted copy; first and last string cover all of a piece.
         one, group, order = _one_each(items["hash"], items["owner"])
