@@ -58,7 +58,9 @@ def phrase_matches(index: DataFrame, windows: DataFrame, rarest: int = 3) -> Dat
     order = Window.partitionBy("window").orderBy("count", "place")
     ranked = stored(windows.join(counts, "word", "left").na.fill(0, ["count"]).withColumn("rank", F.row_number().over(order)).drop("count"))
     start = (F.col("position") - F.col("place")).alias("start")
-    lists = postings.join(ranked.where(F.col("rank") <= rarest), "word").select("window", "doc", start, "size").where("start >= 0")
+    rare = ranked.where(F.col("rank") <= rarest)
+    lists = postings.join(stored(rare.select("word").distinct()), "word", "left_semi")  # few words and few postings
+    lists = lists.join(rare, "word").select("window", "doc", start, "size").where("start >= 0")
     likely = stored(lists.groupBy("window", "doc", "start", "size").count().where(F.col("count") == F.least("size", F.lit(rarest))).drop("count"))
     # Hold the survivors against the lists of the other words, in their documents only.
     rest = likely.where(F.col("size") > rarest).join(ranked.where(F.col("rank") > rarest).drop("size"), "window")
