@@ -51,10 +51,12 @@ class Page:
     parents: list[int] = field(default_factory=list)
     tags: list[str] = field(default_factory=list)
     roles: list[str] = field(default_factory=list)
+    parts: list[str] = field(default_factory=list)  # role of the nearest named part around a node
     texts: list[str | None] = field(default_factory=list)
     links: list[int] = field(default_factory=list)  # characters of a text inside links
 
     def add(self, parent: int, tag: str, role: str, text: str | None = None, links: int = 0) -> int:
+        self.parts.append(role if role != "none" or parent < 0 else self.parts[parent])
         for values, value in zip((self.parents, self.tags, self.roles, self.texts, self.links), (parent, tag, role, text, links)):
             values.append(value)
         return len(self.parents) - 1
@@ -118,7 +120,7 @@ def _features(page: Page, node: int) -> tuple[str, ...]:
     text = page.texts[node]
     if text is None:
         return "tag " + page.tags[node], "role " + page.roles[node]
-    return f"length {min(8, len(text).bit_length())}", f"links {4 * min(page.links[node], len(text)) // len(text)}", "in " + page.tags[page.parents[node]]
+    return f"length {min(8, len(text).bit_length())}", f"links {4 * min(page.links[node], len(text)) // len(text)}", "in " + page.tags[page.parents[node]], "part " + page.parts[node]
 
 
 def label_page(page: Page) -> list[int] | None:
@@ -151,10 +153,12 @@ class Model:
         self.odds = {}
         for feature in {f for f, _ in counts}:
             kind = feature.split()[0]
-            share = [(counts.get((feature, x), 0) + 0.5) / (totals[kind, x] + 1) for x in (0, 1)]
-            self.odds[feature] = max(-6.0, min(6.0, math.log(share[1] / share[0])))
+            share = [(counts.get((feature, x), 0) + 0.01) / (totals[kind, x] + 0.02) for x in (0, 1)]
+            most = 12.0 if kind in ("role", "part") else 2.0  # names say more than looks
+            self.odds[feature] = max(-most, min(most, math.log(share[1] / share[0])))
         # How likely a child is content, by its parent's state.
-        self.child = [(counts.get((f"under {x}", 1), 0) + 1) / (sum(counts.get((f"under {x}", y), 0) for y in (0, 1)) + 2) for x in (0, 1)]
+        child = [(counts.get((f"under {x}", 1), 0) + 1) / (sum(counts.get((f"under {x}", y), 0) for y in (0, 1)) + 2) for x in (0, 1)]
+        self.child = [max(0.02, min(0.98, c)) for c in child]  # no parent decides alone
 
     def marginals(self, page: Page) -> list[float]:
         """Chance of each node to be content, given the whole page."""

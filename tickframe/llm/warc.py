@@ -143,8 +143,8 @@ def _unreachable(marks: DataFrame) -> DataFrame:
             further = hops.select("file", F.col("head").alias("from"), F.col("to").alias("head")).join(reached.select("file", F.col("head").alias("from")), ["file", "from"])
             found = further.join(ends.select("file", "head"), ["file", "head"]).select("file", "head")
             reached = stored(reached.union(found).distinct())
-            twice = hops.select("file", F.col("head").alias("again"), F.col("to").alias("far"))
-            hops = stored(hops.join(twice, (hops["file"] == twice["file"]) & (hops["to"] == twice["again"]), "left").select(hops["file"], "head", F.col("far").alias("to")))
+            twice = hops.select("file", F.col("head").alias("to"), F.col("to").alias("far"))
+            hops = stored(hops.join(twice, ["file", "to"], "left").select("file", "head", F.col("far").alias("to")))
             if (now := reached.count()) == count:
                 break
             count = now
