@@ -155,3 +155,29 @@ def test_strict_history_job_fails_visibly_but_keeps_accepted(spark, tmp_path):
     with pytest.raises(BackfillRefused):
         candle_history_job(Backfill(runs, pages), path, strict=True)
     assert {r["product_id"] for r in read_history(spark, path).collect()} == {"B-USD"}
+
+
+def test_later_pages_count_in_the_same_session(spark, tmp_path):
+    """A query sees pages that landed after an earlier query on the same folder (made-up pages)."""
+    t = dt.datetime(2024, 1, 1, 6)
+    runs = spark.createDataFrame([(1, "A-USD", t, 1, 3600, False), (2, "B-USD", t, 1, 3600, False)], RUNS)
+    runs.write.parquet(f"{tmp_path}/backfill_runs.parquet")
+    pages = f"{tmp_path}/candle_pages.parquet"
+    _pages(spark, ["[[1704085200,1,3,2,2,5]]"], 1, "A-USD").write.parquet(pages)
+    assert P.backfill_candles(spark, str(tmp_path)).count() == 1
+    _pages(spark, ["[[1704085200,1,3,2,2,5],[-3600,1,3,2,2,5]]"], 2, "B-USD").write.mode("append").parquet(pages)
+    assert P.backfill_candles(spark, str(tmp_path)).count() == 3  # one of them before 1970
+
+
+def test_older_run_applied_later_changes_nothing(spark, tmp_path):
+    path, t = str(tmp_path / "history"), dt.datetime(2024, 1, 1, 6)
+    for run, day in ((2, 1), (1, 0)):
+        runs = spark.createDataFrame([(run, "A-USD", t + dt.timedelta(days=day), 1, 3600, False)], RUNS)
+        P.candle_history_job(Backfill(runs, _pages(spark, ["[[1704085200,1,3,2,2,5]]"], run, "A-USD")), path)
+    assert [r["run_id"] for r in P.read_history(spark, path).collect()] == [2]
+
+
+def test_text_after_a_page_makes_it_failed(spark):
+    """Made-up damaged page: a whole array, then more text."""
+    runs = spark.createDataFrame([(1, "ABC-USD", dt.datetime(2024, 1, 1, 6), 1, 3600, False)], RUNS)
+    assert Backfill(runs, _pages(spark, ["[[1704085200,1,3,2,2,5]] tail"])).cutoff.first()["stop_reason"] == "failed"

@@ -5,8 +5,6 @@ import json
 import os
 from datetime import datetime
 
-from pyspark.sql import functions as F
-
 from tickframe.plans import backfill as P
 from tickframe.plans import ticks as T
 
@@ -14,9 +12,10 @@ from tickframe.plans import ticks as T
 def test_export_round_trip(spark, sf_dir, tmp_path):
     path = str(tmp_path / "jsonl")
     P.export_candles_jsonl(spark, sf_dir, path)
-    history = P.history_frame(spark, sf_dir).where(F.col("granularity") == 3600).toPandas()
-    folders = sorted(glob.glob(f"{path}/_product=*"))
-    assert {os.path.basename(f).split("=", 1)[1] for f in folders} == set(history.product_id)
+    history = P.history_frame(spark, sf_dir).toPandas()
+    folders = sorted(glob.glob(f"{path}/_granularity=*/_product=*"))
+    found = {(int(f.split("_granularity=")[1].split("/")[0]), os.path.basename(f).split("=", 1)[1]) for f in folders}
+    assert found == set(zip(history.granularity, history.product_id))
     for folder in folders:
         product = os.path.basename(folder).split("=", 1)[1]
         files = [f for f in glob.glob(f"{folder}/*") if not os.path.basename(f).startswith((".", "_"))]
@@ -27,7 +26,8 @@ def test_export_round_trip(spark, sf_dir, tmp_path):
         assert times == sorted(times)
         assert {r["symbol"] for r in records} == {product}
         assert list(records[0]) == ["time", "symbol", "open", "high", "low", "close", "volume"]
-        mine = history[history.product_id == product].sort_values("time")
+        width = int(folder.split("_granularity=")[1].split("/")[0])
+        mine = history[(history.product_id == product) & (history.granularity == width)].sort_values("time")
         assert len(mine) == len(records)
         assert [r["close"] for r in records] == mine["close"].tolist()
 

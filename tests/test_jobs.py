@@ -41,6 +41,23 @@ def test_daily_merge_equals_whole_feed_and_reapply_changes_nothing(spark, sf_dir
     assert_same(twice, want, ["product_id", "time"], rtol=1e-9, atol=1e-9)
 
 
+def test_second_ingest_reports_the_new_polls(spark, sf_dir, tmp_path):
+    polls = spark.read.parquet(f"{sf_dir}/ticker_polls.parquet")
+    history, quarantine = str(tmp_path / "ticks"), str(tmp_path / "quarantine")
+    half = polls.where("poll_id % 2 = 0")
+    PT.ingest_job(spark, half, history, quarantine)
+    second = PT.ingest_job(spark, polls, history, quarantine)
+    new = polls.where("poll_id % 2 <> 0").select("poll_id").distinct().count()
+    assert second.agg(F.sum("polls")).first()[0] == new > 0
+
+
+def test_text_after_a_ticker_body_is_a_bad_payload(spark, sf_dir):
+    """Made-up damaged bodies: an object, then more text or another object."""
+    one = spark.read.parquet(f"{sf_dir}/ticker_polls.parquet").limit(1)
+    for body, outcome in (('{"price":"5"}', "ok"), ('{"price":"5"} x', "bad_payload"), ('{"price":"5"}{"price":"6"}', "bad_payload")):
+        assert TK.poll_outcomes(one.withColumn("body", F.lit(body))).first()["outcome"] == outcome
+
+
 def test_ingest_rerun_adds_no_rows(spark, sf_dir, tmp_path):
     polls = spark.read.parquet(f"{sf_dir}/ticker_polls.parquet")
     history, quarantine = str(tmp_path / "ticks"), str(tmp_path / "quarantine")

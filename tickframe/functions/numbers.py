@@ -38,3 +38,13 @@ def strict_long(text: Column) -> Column:
 def finite(value: Column) -> Column:
     """True when a double is neither NaN nor infinite (null stays null)."""
     return (~F.isnan(value)) & (F.abs(value) < F.lit(float("inf")))
+
+
+def single_json(column: str) -> Column:
+    """Whether the text is one JSON value with nothing after it (false for null).
+
+    Spark's JSON reader stops after the first value; within an array, anything
+    that follows makes the whole text invalid or a second element.
+    """
+    values = F.from_json(F.concat(F.lit("["), F.col(column), F.lit("]")), "array<string>")
+    return F.coalesce(F.size(values) == 1, F.lit(False))

@@ -15,18 +15,18 @@ page_no (the older window) and, inside one page, the later position.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe import schemas
-from tickframe.functions import strict_double, strict_long
+from tickframe.functions import single_json, strict_double, strict_long
 
 DEFAULT_DAYS = 365
 CANDLES_PER_REQUEST = 300
 _US = 1_000_000
 
-# Latest epoch second a Spark timestamp can hold (9999-12-31 23:59:59).
+# First and last epoch second a Spark timestamp can hold (years 1 to 9999).
+_MIN_EPOCH = -62135596800
 _MAX_EPOCH = 253402300799
 
 
@@ -87,7 +87,7 @@ def resolved_pages(pages: DataFrame) -> DataFrame:
     """
     w = Window.partitionBy("run_id", "page_no").orderBy(F.col("fetched_at").desc(), F.col("page_id").desc())
     winners = pages.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
-    elements = F.from_json(F.col("body"), schemas.CANDLE_PAGE_BODY)
+    elements = F.when(single_json("body"), F.from_json(F.col("body"), schemas.CANDLE_PAGE_BODY))
     parsed = winners.withColumn("elements", elements)
     kind = (
         F.when(F.col("elements").isNull(), F.lit("failed"))
@@ -171,7 +171,7 @@ def page_rows(kept: DataFrame) -> DataFrame:
         F.col("_row").isNotNull()
         & (F.size("_row") == 6)
         & epoch.isNotNull()
-        & epoch.between(0, _MAX_EPOCH)
+        & epoch.between(_MIN_EPOCH, _MAX_EPOCH)
     )
     for v in values.values():
         valid = valid & v.isNotNull()
@@ -218,27 +218,17 @@ class Backfill:
     candles and the rejects plans each of them a single time.
     """
 
-    def __init__(self, runs: DataFrame, pages: DataFrame, cache: bool = True):
+    def __init__(self, runs: DataFrame, pages: DataFrame):
         self.runs = runs
         self.pages = pages
+        # Nothing is cached: a later query in the same session must see pages that landed since.
         self.resolved = resolved_pages(pages)
-        if cache:
-            # The parsed pages feed the cut-off, the kept pages and every report;
-            # keep them instead of re-ranking and re-parsing bodies per branch.
-            self.resolved = self.resolved.persist(StorageLevel.MEMORY_AND_DISK)
         self.cutoff = backfill_cutoff(runs, pages, self.resolved)
         self.kept = kept_pages(runs, pages, self.resolved, self.cutoff)
         self.rows = page_rows(self.kept)
-        if cache:
-            self.rows = self.rows.persist(StorageLevel.MEMORY_AND_DISK)
         self.candles = dedupe_candles(self.rows)
         self.rejected = rejected_candle_rows(self.rows)
 
-    def release(self) -> None:
-        """Drop the kept intermediate stages once the results are written."""
-        self.resolved.unpersist()
-        self.rows.unpersist()
-
     def plan(self) -> DataFrame:
         return backfill_plan(self.runs)
 

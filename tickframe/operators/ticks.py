@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickframe import schemas
-from tickframe.functions import finite, iso_instant, strict_double
+from tickframe.functions import finite, iso_instant, single_json, strict_double
 from tickframe.operators.ordered import bucketed_lag, bucketed_gaps
 
 OUTCOMES = ("ok", "fetch_failed", "bad_payload", "implausible_price")
@@ -50,13 +50,14 @@ def parse_polls(polls: DataFrame) -> DataFrame:
     parsed = polls.select(
         "poll_id", "product_id", "fetched_at", "landed_at", "status", "attempts",
         F.col("body").isNull().alias("_no_body"),
+        single_json("body").alias("_single"),
         body.alias("_b"),
     )
     price = strict_double(F.col("_b.price"))
     payload_time = iso_instant(F.col("_b.time"))
     outcome = (
         F.when(F.col("_no_body"), F.lit("fetch_failed"))
-        .when(F.col("_b").isNull() | F.col("_b._corrupt_record").isNotNull() | price.isNull(),
+        .when(~F.col("_single") | F.col("_b").isNull() | F.col("_b._corrupt_record").isNotNull() | price.isNull(),
               F.lit("bad_payload"))
         .when(~(finite(price) & (price > 0)), F.lit("implausible_price"))
         .otherwise(F.lit("ok"))

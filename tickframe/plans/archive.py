@@ -52,9 +52,9 @@ def write_tick_history(merged: DataFrame, path: str, products: DataFrame | None
     Rerunning over the same inputs writes the same rows.
     """
     if products is not None:
-        merged = merged.join(F.broadcast(products.select("product_id").distinct()), "product_id", "left_semi")
+        merged = merged.join(products.select("product_id").distinct(), "product_id", "left_semi")
     (
-        merged.repartition("product_id")
+        merged.repartitionByRange("product_id", "timestamp")  # a busy product takes several tasks
         .sortWithinPartitions("product_id", "timestamp", "source", "source_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

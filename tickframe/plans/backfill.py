@@ -9,6 +9,7 @@ and, with ``strict=True``, fail the job after the accepted ones are written.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -106,17 +107,44 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(HISTORY_SCHEMA).parquet(path).select(*HISTORY_COLUMNS)
 
 
+APPLIED_COLUMNS = ["product_id", "granularity", "requested_at", "run_id"]
+
+
+def _applied_runs(spark: SparkSession, path: str) -> DataFrame | None:
+    """Runs applied to a history so far; None before the first."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def candle_history_job(bf: B.Backfill, path: str, strict: bool = False) -> DataFrame:
     """Apply the runs to the stored history at ``path``; returns the run report.
 
     Runs count in requested_at order per product and width: the newest
-    acceptable run's candles replace that partition. An empty result writes
-    nothing; refused runs raise ``BackfillRefused`` when ``strict``.
+    acceptable run's candles replace that partition, also when older runs are
+    applied later. The runs applied are kept beside the history, in
+    ``<path>_runs``. An empty result writes nothing; refused runs raise
+    ``BackfillRefused`` when ``strict``.
     """
+    spark = bf.runs.sparkSession
     report = bf.run_report()
-    history = bf.history()
-    if not history.isEmpty():
-        write_history(history, path)
+    chosen = bf.selected_runs().join(bf.runs.select("run_id", "requested_at"), "run_id").select(*APPLIED_COLUMNS)
+    before = _applied_runs(spark, f"{path}_runs")
+    if before is not None:
+        newest = before.groupBy("product_id", "granularity").agg(F.max(F.struct("requested_at", "run_id")).alias("_newest"))
+        chosen = chosen.join(newest, ["product_id", "granularity"], "left").where(
+            F.col("_newest").isNull() | (F.struct("requested_at", "run_id") >= F.col("_newest"))
+        )
+    # Stored first: the list must not change once the tables it depends on do.
+    applied = scratch_path(spark, "applied_runs")
+    chosen.select(*APPLIED_COLUMNS).write.parquet(applied)
+    chosen = spark.read.parquet(applied)
+    if not chosen.isEmpty():
+        write_history(bf.history().join(chosen.select("run_id"), "run_id", "left_semi"), path)
+        chosen.write.mode("append").parquet(f"{path}_runs")
     if strict:
         bad = report.where(F.col("verdict").isin("refused", "empty")).select("run_id", "verdict").collect()
         if bad:
@@ -143,33 +171,34 @@ def export_lines(history: DataFrame) -> DataFrame:
         F.col("product_id").alias("symbol"),
         "open", "high", "low", "close", "volume",
     )
-    return history.select(F.col("product_id").alias("_product"), "time", F.to_json(record).alias("value"))
+    return history.select(
+        F.col("granularity").alias("_granularity"), F.col("product_id").alias("_product"), "time", F.to_json(record).alias("value")
+    )
 
 
-def export_candles_jsonl(spark: SparkSession, data_dir: str, path: str | None = None,
-                         granularity: int = 3600) -> DataFrame:
-    """Write one JSON Lines file per product (oldest first) and return the lines read back.
+def export_candles_jsonl(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write a JSON Lines file per candle width and product (oldest first) and return the lines read back.
 
-    Files are partitioned by a copy of the product id, so every line still
-    carries its symbol.
+    Files are partitioned by the width and a copy of the product id, so every
+    line still carries its symbol.
     """
     path = path or scratch_path(spark, "candles_jsonl")
-    lines = export_lines(history_frame(spark, data_dir).where(F.col("granularity") == granularity))
+    lines = export_lines(history_frame(spark, data_dir))
     (
-        lines.repartition("_product")
-        .sortWithinPartitions("_product", "time")
-        .select("_product", "value")
+        lines.repartition("_granularity", "_product")
+        .sortWithinPartitions("_granularity", "_product", "time")
+        .select("_granularity", "_product", "value")
         .write.mode("overwrite")
-        .partitionBy("_product")
+        .partitionBy("_granularity", "_product")
         .text(path)
     )
-    read = spark.read.schema("value STRING, _product STRING").text(path)
+    read = spark.read.schema("value STRING, _granularity INT, _product STRING").text(path)
     record = F.from_json(
         "value", "time STRING, symbol STRING, open DOUBLE, high DOUBLE, low DOUBLE, close DOUBLE, volume DOUBLE"
     )
-    return read.select(F.col("_product").alias("product_id"), record.alias("r"), F.col("value").alias("line")).select(
-        "product_id", "r.*", "line"
-    )
+    return read.select(
+        F.col("_product").alias("product_id"), F.col("_granularity").alias("granularity"), record.alias("r"), F.col("value").alias("line")
+    ).select("product_id", "granularity", "r.*", "line")
 
 
 # Reference SQL (DuckDB dialect) over the landing tables registered as views.
@@ -241,7 +270,7 @@ cells AS (
 ),
 typed AS (
   SELECT page_id, run_id, product_id, page_no, pos, e,
-         coalesce(six AND regexp_matches(t0, {_INTEGER}) AND TRY_CAST(t0 AS BIGINT) BETWEEN 0 AND 253402300799
+         coalesce(six AND regexp_matches(t0, {_INTEGER}) AND TRY_CAST(t0 AS BIGINT) BETWEEN -62135596800 AND 253402300799
                   AND regexp_matches(t1, {_DECIMAL}) AND regexp_matches(t2, {_DECIMAL})
                   AND regexp_matches(t3, {_DECIMAL}) AND regexp_matches(t4, {_DECIMAL})
                   AND regexp_matches(t5, {_DECIMAL}), false) AS valid,

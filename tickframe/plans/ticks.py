@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.operators import ticks as T
+from tickframe.session import scratch_path
 from tickframe.sources.tables import read_table
 
 
@@ -23,8 +24,11 @@ def ok_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_ticker_polls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One clean tick per distinct poll whose outcome is ok."""
-    return ok_ticks(spark, data_dir)
+    """Run the ingest into fresh history and quarantine tables and read the history back."""
+    path = scratch_path(spark, "ticks")
+    clean = ok_ticks(spark, data_dir)
+    ingest_job(spark, _polls(spark, data_dir), f"{path}/history", f"{path}/quarantine")
+    return spark.read.schema(clean.schema).parquet(f"{path}/history").select(clean.columns)
 
 
 def rejected_polls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -238,19 +242,18 @@ def ingest_job(spark: SparkSession, polls: DataFrame, history_path: str, quarant
         seen = _existing_ids(spark, path)
         if seen is not None:
             outcomes = outcomes.join(seen, "poll_id", "left_anti")
-    outcomes = outcomes.persist()
-    try:
-        (
-            outcomes.where(F.col("outcome") == "ok").select(*T.TICK_COLUMNS)
-            .repartition("product_id")
-            .write.mode("append").partitionBy("product_id").parquet(history_path)
-        )
-        (
-            outcomes.where(F.col("outcome") != "ok")
-            .select("poll_id", "product_id", "fetched_at", "landed_at", "status", "attempts", "outcome")
-            .write.mode("append").parquet(quarantine_path)
-        )
-        counts = outcomes.groupBy("product_id", "outcome").agg(F.count(F.lit(1)).alias("polls")).collect()
-    finally:
-        outcomes.unpersist()
-    return spark.createDataFrame(counts, "product_id STRING, outcome STRING, polls BIGINT")
+    # Stored before the first write: which polls are new depends on the tables written below.
+    new = scratch_path(spark, "new_polls")
+    outcomes.write.parquet(new)
+    outcomes = spark.read.parquet(new)
+    (
+        outcomes.where(F.col("outcome") == "ok").select(*T.TICK_COLUMNS)
+        .repartitionByRange("product_id", "fetched_at")
+        .write.mode("append").partitionBy("product_id").parquet(history_path)
+    )
+    (
+        outcomes.where(F.col("outcome") != "ok")
+        .select("poll_id", "product_id", "fetched_at", "landed_at", "status", "attempts", "outcome")
+        .write.mode("append").parquet(quarantine_path)
+    )
+    return outcomes.groupBy("product_id", "outcome").agg(F.count(F.lit(1)).alias("polls"))

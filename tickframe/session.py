@@ -37,14 +37,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared root, unique to this run of a job."""
     return f"{checkpoint_root(spark)}/tickframe/{name}/{uuid.uuid4().hex}"
-
-
-def broadcast_if_small(df, max_rows: int = 100_000):
-    """Broadcast ``df`` for a join only when a count shows it is small.
-
-    Beyond the bound the frame is returned as is and Spark plans a shuffle
-    join, so a reference table that grows never floods executor memory.
-    """
-    from pyspark.sql import functions as F
-
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

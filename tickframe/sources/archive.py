@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickframe import schemas
-from tickframe.functions import finite, iso_instant
+from tickframe.functions import finite, iso_instant, single_json
 
 _TEXT_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt_record", "allowNonNumericNumbers": "false"}
 _NUMBER_OPTIONS = {"allowNonNumericNumbers": "false"}
@@ -50,7 +50,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         "line_id", "path", "line_no", "crlf",
         F.element_at(F.split("path", "/"), -2).alias("product_id"),
         F.col("_l").rlike(r"^\s*$").alias("_blank"),
-        F.col("_l").rlike(r"^\s*\{").alias("_object"),
+        (F.col("_l").rlike(r"^\s*\{") & single_json("_l")).alias("_object"),
         text.alias("_t"),
         numbers.alias("_n"),
         F.json_object_keys("_l").alias("_keys"),
