@@ -198,9 +198,9 @@ def pack_documents(
             kind = batch.schema.types[0]
             ids, texts = batch.column(0).to_pylist(), batch.column(1)
             at = 0
-            while at < len(ids):  # about 4 MB of text at a time
+            while at < len(ids):  # about 1 MB of text at a time
                 group, held = [], 0
-                while at + len(group) < len(ids) and held < 4 << 20:
+                while at + len(group) < len(ids) and held < 1 << 20:
                     group.append(texts[at + len(group)].as_py() or b"")
                     held += len(group[-1])
                 done = []
