@@ -11,6 +11,7 @@ a passage that a third of all documents share costs each block one key.
 
 from __future__ import annotations
 
+import ctypes
 import math
 from collections.abc import Callable, Iterator
 
@@ -75,6 +76,24 @@ def _to_stream(batch: pa.RecordBatch) -> bytes:
     return sink.getvalue().to_pybytes()
 
 
+def _run_and_trim(function: Callable[..., pa.Table], *tables: pa.Table) -> pa.Table:
+    out = function(*tables)
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc has it
+    if trim:
+        trim(0)
+    return out
+
+
+def trimmed(function: Callable[..., pa.Table]) -> Callable[..., pa.Table]:
+    """``function`` of one or two tables, after which the worker gives freed memory back to the system.
+
+    Spark keeps idle Python workers; what they hold is missing to the JVM beside them.
+    """
+    if function.__code__.co_argcount == 1:
+        return lambda table: _run_and_trim(function, table)
+    return lambda left, right: _run_and_trim(function, left, right)
+
+
 def rows_of(table: pa.Table) -> pa.Table:
     """The packed rows of one block, as one table with the columns they came with."""
     parts = [pa.ipc.open_stream(data.as_buffer()).read_all() for data in table.column("data")]
@@ -175,7 +194,7 @@ def answer(crowd: int) -> Callable[[pa.Table], pa.Table]:
 
 def repeated_keys(asked: DataFrame, crowd: int = 1 << 30) -> DataFrame:
     """Answers to all ``asked`` rows: (block, keys, crowded)."""
-    return asked.groupBy("bucket").applyInArrow(answer(crowd), ANSWERS)
+    return asked.groupBy("bucket").applyInArrow(trimmed(answer(crowd)), ANSWERS)
 
 
 def answered(table: pa.Table, column: str = "keys") -> np.ndarray:

@@ -14,10 +14,15 @@ _CODES = np.random.Generator(np.random.PCG64(20240229)).integers(1, 1 << 63, 256
 
 
 _POWERS: dict[int, np.ndarray] = {}
+_MOST_KEPT = 1 << 20  # an idle Python worker holds on to what is kept
 
 
 def powers(base: int, count: int) -> np.ndarray:
-    """base**0 to base**(count - 1) modulo 2**64; kept for the next text."""
+    """base**0 to base**(count - 1) modulo 2**64; those for short texts are kept for the next one."""
+    if count > _MOST_KEPT:
+        out = np.full(count, base, np.uint64)
+        out[0] = 1
+        return np.cumprod(out, out=out)
     if len(_POWERS.get(base, ())) < count:
         if len(_POWERS) > 8:
             _POWERS.clear()

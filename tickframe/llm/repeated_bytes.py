@@ -228,10 +228,10 @@ def remove_repeated_bytes(
         )
 
     group = packed.groupBy("block")
-    shared = B.repeated_keys(group.applyInArrow(ask_anchors, B.QUESTIONS), crowd)
-    pieces = group.cogroup(shared.groupBy("block")).applyInArrow(ask_pieces, _ASKED)
-    told = pieces.groupBy("bucket").applyInArrow(judge, _TOLD).unionByName(shared.withColumn("verdicts", F.lit(None).cast("binary")))
-    return group.cogroup(told.groupBy("block")).applyInArrow(remove, schema)
+    shared = B.repeated_keys(group.applyInArrow(B.trimmed(ask_anchors), B.QUESTIONS), crowd)
+    pieces = group.cogroup(shared.groupBy("block")).applyInArrow(B.trimmed(ask_pieces), _ASKED)
+    told = pieces.groupBy("bucket").applyInArrow(B.trimmed(judge), _TOLD).unionByName(shared.withColumn("verdicts", F.lit(None).cast("binary")))
+    return group.cogroup(told.groupBy("block")).applyInArrow(B.trimmed(remove), schema)
 
 
 def repeated_byte_digest(spark: SparkSession, data_dir: str) -> DataFrame:
