@@ -181,3 +181,12 @@ def test_text_after_a_page_makes_it_failed(spark):
     """Made-up damaged page: a whole array, then more text."""
     runs = spark.createDataFrame([(1, "ABC-USD", dt.datetime(2024, 1, 1, 6), 1, 3600, False)], RUNS)
     assert Backfill(runs, _pages(spark, ["[[1704085200,1,3,2,2,5]] tail"])).cutoff.first()["stop_reason"] == "failed"
+
+
+def test_text_that_holds_a_row_is_no_row(spark):
+    """Made-up damaged page: its second element is a string with an array in it."""
+    runs = spark.createDataFrame([(1, "ABC-USD", dt.datetime(2024, 1, 1, 6), 1, 3600, False)], RUNS)
+    body = '[[1704085200,1,3,2,2,5], "[1704088800,1,3,2,2,5]", ["1704092400","1",3,2,2,5]]'
+    rows = Backfill(runs, _pages(spark, [body])).rows
+    assert [r["valid"] for r in rows.orderBy("pos").collect()] == [True, False, True]
+    assert rows.where("pos = 1").first()["element"] == '"[1704088800,1,3,2,2,5]"'

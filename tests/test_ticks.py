@@ -62,6 +62,9 @@ BODIES = [
     ('{"price":"1_000"}', "bad_payload"),
     ('{"price":"0x1p3"}', "bad_payload"),
     ('{"price":"1e999"}', "implausible_price"),
+    ('{"price":1e999}', "implausible_price"),
+    ('{"price":-1e999}', "implausible_price"),
+    ('{"price":"Infinity","volume":1e999}', "bad_payload"),
     ('{"price":" 7.25 "}', "ok"),
     ('{"Price":"7"}', "bad_payload"),
     (None, "fetch_failed"),

@@ -76,6 +76,22 @@ def planned_pages(runs: DataFrame) -> DataFrame:
     return runs.select("run_id", pages.cast("int").alias("planned_pages"))
 
 
+def _page_elements(body: str) -> Column:
+    """The page's elements as JSON text; null unless it is one JSON array.
+
+    Spark reads a JSON string as its bare content, so a string that holds an array
+    would pass for a candle row. Pages with such strings get their quotes back.
+    """
+    elements = F.when(single_json(body), F.from_json(F.col(body), schemas.CANDLE_PAGE_BODY))
+    values = F.try_parse_json(F.col(body)).cast("array<variant>")
+    is_text = F.transform(values, lambda v: F.schema_of_variant(v) == "STRING")
+    quoted = F.zip_with(
+        elements, is_text,
+        lambda e, t: F.when(t, F.concat(F.lit('"'), F.regexp_replace(e, r'(["\\])', r"\\$1"), F.lit('"'))).otherwise(e),
+    )
+    return F.when(elements.isNotNull() & F.col(body).rlike(r'"\s*\['), F.coalesce(quoted, elements)).otherwise(elements)
+
+
 def resolved_pages(pages: DataFrame) -> DataFrame:
     """One landed page per (run_id, page_no), classified and parsed.
 
@@ -87,8 +103,7 @@ def resolved_pages(pages: DataFrame) -> DataFrame:
     """
     w = Window.partitionBy("run_id", "page_no").orderBy(F.col("fetched_at").desc(), F.col("page_id").desc())
     winners = pages.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
-    elements = F.when(single_json("body"), F.from_json(F.col("body"), schemas.CANDLE_PAGE_BODY))
-    parsed = winners.withColumn("elements", elements)
+    parsed = winners.withColumn("elements", _page_elements("body"))
     kind = (
         F.when(F.col("elements").isNull(), F.lit("failed"))
         .when(F.size("elements") == 0, F.lit("empty"))

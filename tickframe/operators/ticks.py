@@ -28,6 +28,9 @@ OUTCOMES = ("ok", "fetch_failed", "bad_payload", "implausible_price")
 
 _JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt_record", "allowNonNumericNumbers": "false"}
 
+# Only a number this long or with such an exponent can exceed the doubles.
+_MAY_OVERFLOW = r"\d[eE]\+?\d{3}|\d{309}"
+
 
 def _optional_quote(text):
     value = strict_double(text)
@@ -52,8 +55,11 @@ def parse_polls(polls: DataFrame) -> DataFrame:
         F.col("body").isNull().alias("_no_body"),
         single_json("body").alias("_single"),
         body.alias("_b"),
+        F.when(F.col("body").rlike(_MAY_OVERFLOW), F.from_json("body", "price DOUBLE", _JSON_OPTIONS)["price"]).alias("_number"),
     )
-    price = strict_double(F.col("_b.price"))
+    # A bare number that overflows has no decimal text, but reads as infinity.
+    overflow = F.when(F.abs("_number") == float("inf"), F.col("_number"))
+    price = F.coalesce(strict_double(F.col("_b.price")), overflow)
     payload_time = iso_instant(F.col("_b.time"))
     outcome = (
         F.when(F.col("_no_body"), F.lit("fetch_failed"))
