@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.llm.packing import pack_documents
-from tickframe.llm.perplexity import score_documents, trusted_ids
+from tickframe.llm.perplexity import score_documents, toxic_ids, trusted_ids
 from tickframe.llm.phrases import benchmark_overlap
 from tickframe.llm.repeated_bytes import remove_repeated_bytes
 from tickframe.llm.simhash import near_duplicates
@@ -30,9 +30,9 @@ def _joined(docs: DataFrame, rows: DataFrame, how: str) -> DataFrame:
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that a language model trained on trusted ones finds too surprising."""
-    trusted = trusted_ids(spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    scored = score_documents(docs.select("doc_id", "lang", "text", _ROW.alias("row")), trusted)
+    """Drop documents that language models find too surprising or too much like toxic ones."""
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
+    scored = score_documents(docs.select("doc_id", "lang", "text", _ROW.alias("row")), trusted_ids(labels), toxic=toxic_ids(labels))
     return _joined(docs, stored(scored.where("NOT keep").select("row").distinct()), "left_anti")
 
 

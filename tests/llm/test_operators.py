@@ -222,6 +222,21 @@ def test_perplexity_tells_held_out_junk(spark):
     assert sum(got[i] for i in range(100, 200)) >= 85
 
 
+def test_insults_in_well_formed_text_are_dropped(spark, tmp_path):
+    # Texts and insults are made up for the test.
+    rng = random.Random(3)
+    word = lambda: "".join(rng.choice(("ta", "ri", "mo", "sel")) for _ in range(rng.randint(1, 4)))
+    clean = [" ".join(word() for _ in range(50)) for _ in range(400)]
+    foul = [" ".join([word() for _ in range(50)] + rng.choices(("Molori!", "tasorim,", "selimta"), k=3)) for _ in range(100)]
+    docs = [(i, "en", t) for i, t in enumerate(clean + foul)]
+    spark.createDataFrame(docs, "doc_id bigint, lang string, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    labels = [(i, 1, int(i >= 400)) for i in range(500) if i % 2]
+    spark.createDataFrame(labels, "doc_id bigint, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    got = {r["doc_id"]: r["keep"] for r in perplexity.quality_by_perplexity(spark, str(tmp_path)).collect()}
+    assert not any(got[i] for i in range(400, 500, 2))  # none of these is labelled
+    assert sum(got[i] for i in range(0, 400, 2)) >= 180
+
+
 def test_empty_tables(spark, docs, tmp_path):
     none = docs.where("false")
     assert repeated_windows.remove_repeated_windows(none).count() == repeated_bytes.remove_repeated_bytes(none).count() == 0
