@@ -195,6 +195,12 @@ def test_main_text(spark):
     assert got[99] == html.unescape("One&amp;two three four\nFive") and got[100] == got[101] == ""
 
 
+@pytest.mark.parametrize("tag", ["<svg/>", '<svg width="1" />', "<button>", "<select>", "<template>", "<svg>"])
+def test_text_after_an_unclosed_element_stays(tag):
+    page = main_text.read_page(f"<article><p>one {tag} two</p><p>three</p><button>no</button></article>")
+    assert [t for t in page.texts if t] == ["one two", "three"]
+
+
 def test_nearest(spark):
     rng = np.random.default_rng(1)
     points = [(i, v.tolist()) for i, v in enumerate(rng.normal(size=(1500, 12)).astype(np.float32))]

@@ -23,7 +23,9 @@ from pyspark.sql import functions as F
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|template|noscript|iframe|svg|title|textarea|select|button)\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*>.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|noscript|iframe|title|textarea)\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*>.*?(?:</\1\s*>|\Z)"
+    r"|<svg\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*/>"
+    r"|<(template|svg|select|button)\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*>(?:(?!<\2\b).)*?</\2\s*>"  # without an end tag, only the tag goes
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>"
     r"|<[!?/][^>]*>"
     r"|([^<]+|<)",
@@ -31,7 +33,7 @@ _TOKEN = re.compile(
 )
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _INLINE = frozenset(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i img input ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr br".split()
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i img input ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr br button select svg template".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: An opening tag of the key ends an open element of the value.
@@ -86,13 +88,13 @@ def read_page(source: str) -> Page:
         run.clear()
         links = 0
 
-    for raw, end, name, attributes, text in _TOKEN.findall(source):
+    for _, _, end, name, attributes, text in _TOKEN.findall(source):
         if text:
             run.append(text)
             links += len(text) * in_link
             continue
         tag = name.lower()
-        if not tag or raw:
+        if not tag:
             continue
         if tag in _INLINE:
             if tag == "a":
