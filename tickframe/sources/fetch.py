@@ -129,8 +129,8 @@ def candle_requests(plan: DataFrame, runs: DataFrame, base_url: str) -> DataFram
 
 
 def ticker_requests(schedule: DataFrame, base_url: str) -> DataFrame:
-    """Ticker requests from a (product_id, due_at) schedule."""
-    return schedule.select(
+    """Ticker requests from a (product_id, due_at) schedule; entries that repeat give one request."""
+    return schedule.select("product_id", "due_at").distinct().select(
         "product_id", "due_at",
         F.format_string(base_url.rstrip("/") + TICKER_PATH, F.col("product_id")).alias("url"),
     )
