@@ -9,7 +9,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.llm.packing import pack_documents
@@ -20,7 +20,10 @@ from tickframe.llm.simhash import near_duplicates
 from tickframe.llm.stored import stored
 from tickframe.session import scratch_path
 
-_ROW = F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_hash"))
+
+def _row() -> Column:
+    """What names a row of ``documents``, also where ids repeat."""
+    return F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_hash")).alias("row")
 
 
 def _joined(docs: DataFrame, rows: DataFrame, how: str) -> DataFrame:
@@ -32,13 +35,13 @@ def _joined(docs: DataFrame, rows: DataFrame, how: str) -> DataFrame:
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that language models find too surprising or too much like toxic ones."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    scored = score_documents(docs.select("doc_id", "lang", "text", _ROW.alias("row")), trusted_ids(labels), toxic=toxic_ids(labels))
+    scored = score_documents(docs.select("doc_id", "lang", "text", _row()), trusted_ids(labels), toxic=toxic_ids(labels))
     return _joined(docs, stored(scored.where("NOT keep").select("row").distinct()), "left_anti")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document, that with the smallest id, of each group of near-duplicates."""
-    groups = stored(near_duplicates(docs.select(_ROW.alias("row"), "text"), id_col="row").groupBy("row", "component_id").count())
+    groups = stored(near_duplicates(docs.select(_row(), "text"), id_col="row").groupBy("row", "component_id").count())
     again = stored(groups.where("row = component_id AND count > 1").select("row"))  # rows that are there more than once
     rest = stored(groups.where("row <> component_id OR count > 1").select("row"))
     once = _joined(docs, again, "left_semi").withColumn("hash", F.xxhash64("text")).dropDuplicates(["doc_id", "hash"]).drop("hash")
@@ -57,7 +60,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold ten words in a row of any benchmark item."""
     items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    hit = benchmark_overlap(docs.select(_ROW.alias("row"), "text"), items, id_col="row").where("n_hit > 0")
+    hit = benchmark_overlap(docs.select(_row(), "text"), items, id_col="row").where("n_hit > 0")
     return _joined(docs, stored(hit.select("row").distinct()), "left_anti")
 
 
