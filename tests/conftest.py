@@ -9,7 +9,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-LANDING = ["products", "backfill_runs", "candle_pages", "ticker_polls", "trades", "tick_lines"]
+LANDING = ["products", "backfill_runs", "candle_pages", "ticker_polls", "trades", "tick_lines", "poll_schedule", "candle_lines"]
 
 
 def data_root() -> str:

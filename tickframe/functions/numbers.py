@@ -17,6 +17,9 @@ INTEGER_TEXT = r"^\s*[+-]?\d+\s*$"
 
 _EDGE_SPACE = r"^\s+|\s+$"
 
+# Spark's JSON reader accepts 'text' and NaN by default; neither is JSON.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def _stripped(text: Column) -> Column:
     return F.regexp_replace(text, _EDGE_SPACE, "")
@@ -46,5 +49,5 @@ def single_json(column: str) -> Column:
     Spark's JSON reader stops after the first value; within an array, anything
     that follows makes the whole text invalid or a second element.
     """
-    values = F.from_json(F.concat(F.lit("["), F.col(column), F.lit("]")), "array<string>")
+    values = F.from_json(F.concat(F.lit("["), F.col(column), F.lit("]")), "array<string>", STRICT_JSON)
     return F.coalesce(F.size(values) == 1, F.lit(False))

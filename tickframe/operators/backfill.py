@@ -15,11 +15,15 @@ page_no (the older window) and, inside one page, the later position.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickframe import schemas
-from tickframe.functions import single_json, strict_double, strict_long
+from tickframe.functions import STRICT_JSON, strict_double, strict_long
+from tickframe.session import stored
 
 DEFAULT_DAYS = 365
 CANDLES_PER_REQUEST = 300
@@ -82,7 +86,9 @@ def _page_elements(body: str) -> Column:
     Spark reads a JSON string as its bare content, so a string that holds an array
     would pass for a candle row. Pages with such strings get their quotes back.
     """
-    elements = F.when(single_json(body), F.from_json(F.col(body), schemas.CANDLE_PAGE_BODY))
+    # In an array of its own, text after the page would be invalid or a second element.
+    pages = F.from_json(F.concat(F.lit("["), F.col(body), F.lit("]")), T.ArrayType(schemas.CANDLE_PAGE_BODY), STRICT_JSON)
+    elements = F.when(F.size(pages) == 1, pages[0])
     values = F.try_parse_json(F.col(body)).cast("array<variant>")
     is_text = F.transform(values, lambda v: F.schema_of_variant(v) == "STRING")
     quoted = F.zip_with(
@@ -168,7 +174,7 @@ def page_rows(kept: DataFrame) -> DataFrame:
         "page_id", "run_id", "product_id", "page_no",
         F.posexplode("elements").alias("pos", "element"),
     )
-    row = F.from_json(F.col("element"), schemas.CANDLE_ROW)
+    row = F.from_json(F.col("element"), schemas.CANDLE_ROW, STRICT_JSON)
     staged = exploded.withColumn("_row", row)
 
     def cell(i: int) -> Column:
@@ -229,21 +235,24 @@ def dedupe_candles(rows: DataFrame) -> DataFrame:
 class Backfill:
     """The stages of the backfill job over one set of runs and landed pages.
 
-    Stages are built once and shared, so a report that needs the cut-off, the
-    candles and the rejects plans each of them a single time.
+    Parsed pages and candles are stored once per object, in fresh tables under the shared
+    folder, and every later stage starts from them. A new object sees pages that landed since.
     """
 
     def __init__(self, runs: DataFrame, pages: DataFrame):
         self.runs = runs
         self.pages = pages
-        # Nothing is cached: a later query in the same session must see pages that landed since.
-        self.resolved = resolved_pages(pages)
+        self.resolved = stored(resolved_pages(pages), "resolved_pages")
         self.cutoff = backfill_cutoff(runs, pages, self.resolved)
         self.kept = kept_pages(runs, pages, self.resolved, self.cutoff)
         self.rows = page_rows(self.kept)
-        self.candles = dedupe_candles(self.rows)
         self.rejected = rejected_candle_rows(self.rows)
 
+    @cached_property
+    def candles(self) -> DataFrame:
+        """Each run's candles, one per time."""
+        return stored(dedupe_candles(self.rows), "backfill_candles")
+
     def plan(self) -> DataFrame:
         return backfill_plan(self.runs)
 
@@ -358,6 +367,36 @@ def missing_pages(runs: DataFrame, pages: DataFrame) -> DataFrame:
     )
 
 
+def resume_backfill_plan(runs: DataFrame, cutoff: DataFrame) -> DataFrame:
+    """Windows that finish the runs which stopped at a failed or missing page.
+
+    Such a run leaves open the time from its oldest window up to its stop page. Per product
+    and width, the open times of all runs are united and what any run kept is taken away; the
+    stretches that remain are cut like a backfill, newest first. At each edge of an open or
+    kept window two running counts tell how many of either cover the time up to the next edge.
+    """
+    key = ["product_id", "granularity"]
+    windows = backfill_plan(runs, with_granularity=True).join(cutoff.select("run_id", "kept_pages", "stop_page", "stop_reason"), "run_id")
+    kept = windows.where(F.col("page_no") < F.col("kept_pages")).select(*key, "window_start", "window_end", F.lit(0).alias("open"), F.lit(1).alias("kept"))
+    stopped = windows.where(F.col("stop_reason").isin("failed", "missing") & (F.col("page_no") >= F.col("stop_page")))
+    left = stopped.groupBy("run_id", *key).agg(F.min("window_start").alias("window_start"), F.max("window_end").alias("window_end"))
+    spans = left.select(*key, "window_start", "window_end", F.lit(1).alias("open"), F.lit(0).alias("kept")).unionByName(kept)
+    edges = F.explode(F.array(*[F.struct(F.unix_micros(c).alias("at"), F.lit(sign).alias("sign")) for c, sign in (("window_start", 1), ("window_end", -1))]))
+    turns = spans.select(*key, "open", "kept", edges.alias("e")).groupBy(*key, F.col("e.at").alias("at")).agg(
+        F.sum(F.col("open") * F.col("e.sign")).alias("open"), F.sum(F.col("kept") * F.col("e.sign")).alias("kept")
+    )
+    order = Window.partitionBy(*key).orderBy("at")
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    wanted = (F.sum("open").over(so_far) > 0) & (F.sum("kept").over(so_far) == 0)
+    changes = turns.select(*key, "at", wanted.alias("wanted")).withColumn("_before", F.lag("wanted", 1, False).over(order))
+    # Only where a stretch starts or ends: neighbouring pieces of one stretch fall together.
+    ends = changes.where(F.col("wanted") != F.col("_before")).withColumn("_end", F.lead("at").over(order)).where("wanted")
+    span = F.col("granularity").cast("long") * F.lit(CANDLES_PER_REQUEST * _US)
+    pages = plan_windows(ends, F.col("_end"), F.col("at"), span, key)
+    newest_first = Window.partitionBy(*key).orderBy(F.desc("window_end"))
+    return pages.select(*key, (F.row_number().over(newest_first) - 1).alias("page_no"), "window_start", "window_end")
+
+
 def incremental_backfill_plan(history: DataFrame, as_of, granularity: int = 3600) -> DataFrame:
     """Windows that bring each product's history of the given width up to ``as_of``.
 

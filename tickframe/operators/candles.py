@@ -129,3 +129,60 @@ def top_movers_daily(daily: DataFrame, n: int = 5) -> DataFrame:
         .where(F.col("rank") <= n)
         .select("day", "rank", "product_id", "ret")
     )
+
+
+def fill_from_trades(history: DataFrame, trade_candles: DataFrame) -> DataFrame:
+    """Trade candles for the hours missing inside each product's hourly history.
+
+    An hour counts as missing when it starts an hour or more after the stored candle before
+    it and before a later one; outside the stored span nothing is filled. Stored and trade
+    candles are put in one order per product, which has at most two rows per covered hour.
+    """
+    known = hourly(history).select("product_id", "time", F.col("time").alias("_stored"))
+    rows = known.unionByName(trade_candles, allowMissingColumns=True)
+    by_time = Window.partitionBy("product_id").orderBy("time", F.col("_stored").isNull())
+    before = F.last("_stored", ignorenulls=True).over(by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    placed = rows.withColumn("_before", before).withColumn("_last", F.max("_stored").over(Window.partitionBy("product_id")))
+    missing = (F.col("time") >= F.col("_before") + F.expr("INTERVAL 1 HOUR")) & (F.col("time") < F.col("_last"))
+    return placed.where(F.col("_stored").isNull() & missing).select(*trade_candles.columns)
+
+
+PRICE_SOURCES = ("exchange", "trades", "ticks")
+
+
+def hourly_price_series(history: DataFrame, trade_candles: DataFrame, tick_bars: DataFrame) -> DataFrame:
+    """One price per product and hour from the first of ``PRICE_SOURCES`` that has a usable one.
+
+    A price that isn't finite or not above zero is as good as none. ``missing_before`` counts
+    the hours without a price since the product's previous row; nothing is filled in.
+    """
+    exchange = hourly(history).where(F.col("time") == F.date_trunc("hour", "time")).select("product_id", "time", "close")
+    parts = (exchange, trade_candles.select("product_id", "time", "close"), tick_bars.select("product_id", F.col("hour").alias("time"), "close"))
+    rows = None
+    for rank, part in enumerate(parts):
+        part = part.where((F.col("close") > 0) & (F.col("close") < float("inf"))).withColumn("_rank", F.lit(rank))
+        rows = part if rows is None else rows.unionByName(part)
+    best = rows.groupBy("product_id", "time").agg(F.min_by("close", "_rank").alias("price"), F.min("_rank").alias("_rank"))
+    names = F.array(*[F.lit(s) for s in PRICE_SOURCES])
+    previous = F.lag("time").over(Window.partitionBy("product_id").orderBy("time"))
+    between = (F.unix_seconds("time") - F.unix_seconds(previous)) / 3600 - 1
+    return best.select("product_id", "time", "price", names[F.col("_rank")].alias("source"), between.cast("long").alias("missing_before"))
+
+
+def merge_candles(backfills: DataFrame, files: DataFrame) -> DataFrame:
+    """One candle per product and time from backfills and old files: the one observed last.
+
+    ``backfills`` has ``run_id`` and ``requested_at`` beside its candles, ``files`` has
+    ``line_id`` and ``file_name``, which gives the time of the export; a file named otherwise
+    comes before all others. Of candles observed at once a backfill's wins, then the larger id.
+    """
+    exported = F.when(
+        F.col("file_name").rlike(r"^\d{8}T\d{6}\.jsonl$"), F.try_to_timestamp(F.substring("file_name", 1, 15), F.lit("yyyyMMdd'T'HHmmss"))
+    )
+    values = ["product_id", "time", *HISTORY_COLUMNS[3:]]
+    rows = backfills.select(*values, F.lit("backfill").alias("source"), F.col("run_id").alias("source_id"), F.col("requested_at").alias("_seen")).unionByName(
+        files.select(*values, F.lit("file").alias("source"), F.col("line_id").alias("source_id"), exported.alias("_seen"))
+    )
+    order = F.struct("_seen", F.col("source") == "backfill", "source_id")  # null comes first
+    best = F.max_by(F.struct(*HISTORY_COLUMNS[3:], "source", "source_id"), order)
+    return rows.groupBy("product_id", "time").agg(best.alias("c")).select("product_id", "time", "c.*")

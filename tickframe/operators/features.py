@@ -82,3 +82,22 @@ def max_drawdown(history: DataFrame) -> DataFrame:
         .agg(F.min("time").alias("peak_time"))
     )
     return trough.join(peaks, "product_id").select("product_id", "max_drawdown", "peak_time", "trough_time")
+
+
+def enriched_features(labelled: DataFrame, history: DataFrame, imbalance: DataFrame, ticks: DataFrame) -> DataFrame:
+    """The labelled candles with momentum, volatility, order flow and quoted spread as features.
+
+    One row per labelled candle. Order flow and spread are those of the candle's own hour;
+    a source that has nothing for it gives null. No target is among the columns.
+    """
+    rolling = rolling_features(history).withColumn("sma_ratio", F.when(F.col("sma_24") != 0, F.col("close") / F.col("sma_24")))
+    quoted = ticks.where(F.col("ask") >= F.col("bid")).groupBy("product_id", F.date_trunc("hour", "timestamp").alias("hour")).agg(
+        F.avg(F.lit(10000.0) * (F.col("ask") - F.col("bid")) / F.col("price")).alias("spread_bps")
+    )
+    rows = labelled.select("product_id", "time", F.date_trunc("hour", "time").alias("hour"), F.col("target_up").alias("label"))
+    return (
+        rows.join(rolling.select("product_id", "time", "ret_1", "sma_ratio", "vol_24"), ["product_id", "time"], "left")
+        .join(imbalance.select("product_id", "hour", "imbalance"), ["product_id", "hour"], "left")
+        .join(quoted, ["product_id", "hour"], "left")
+        .select("product_id", "time", "ret_1", "sma_ratio", "vol_24", "imbalance", "spread_bps", "label")
+    )

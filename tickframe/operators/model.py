@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.operators.candles import hourly
+from tickframe.session import stored
 
 FEATURES = ["open", "high", "low", "close", "volume"]
 TARGETS = ["target_next_close", "target_up"]
@@ -268,3 +269,24 @@ def next_close_regression(labelled: DataFrame, seed: int = SPLIT_SEED) -> DataFr
     return model.transform(test).select(
         "product_id", "time", F.col("target_next_close").alias("actual_next_close"), "predicted_next_close"
     )
+
+
+def backtest_direction(labelled: DataFrame) -> DataFrame:
+    """What holding a product only when the model expects a rise would have returned, and holding it always.
+
+    The forest is fitted on the earlier rows of ``chronological_split`` and judged on the later
+    ones. Growth is the running product of 1 + return over a product's rows in time order; a
+    return that can't be computed counts as none. Fees and fills are left out.
+    """
+    rows = stored(labelled.join(chronological_split(labelled), ["product_id", "time"]), "split_labels")
+    features = rows.withColumnRenamed("target_up", "label")
+    model = fit_direction_model(features.where(F.col("split") == "train").drop(*TARGETS))
+    scored = model.transform(features.where(F.col("split") == "test")).select(
+        "product_id", "time", F.col("label").alias("actual_direction"),
+        (F.try_divide("target_next_close", "close") - 1).alias("next_return"),
+        vector_to_array("probability")[1].alias("prob_up"),
+    )
+    scored = stored(scored, "scored_tests").withColumn("position", F.when(F.col("prob_up") > 0.5, 1).otherwise(0))
+    so_far = Window.partitionBy("product_id").orderBy("time").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    growth = lambda share: F.product(F.coalesce(1 + share * F.col("next_return"), F.lit(1.0))).over(so_far)
+    return scored.withColumn("strategy_growth", growth(F.col("position"))).withColumn("hold_growth", growth(F.lit(1)))

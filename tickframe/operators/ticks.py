@@ -17,16 +17,16 @@ parsed record, never the raw body, crosses the network.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe import schemas
-from tickframe.functions import finite, iso_instant, single_json, strict_double
+from tickframe.functions import STRICT_JSON, finite, iso_instant, single_json, strict_double
 from tickframe.operators.ordered import bucketed_lag, bucketed_gaps
 
 OUTCOMES = ("ok", "fetch_failed", "bad_payload", "implausible_price")
 
-_JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt_record", "allowNonNumericNumbers": "false"}
+_JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt_record", **STRICT_JSON}
 
 # Only a number this long or with such an exponent can exceed the doubles.
 _MAY_OVERFLOW = r"\d[eE]\+?\d{3}|\d{309}"
@@ -273,3 +273,41 @@ def tick_price_jumps(ticks: DataFrame, threshold: float = 0.2) -> DataFrame:
         .where(F.abs(F.col("change")) > threshold)
         .select("poll_id", "product_id", "timestamp", "price", "prev_price", "change")
     )
+
+
+def poll_schedule_status(schedule: DataFrame, polls: DataFrame) -> DataFrame:
+    """One row per product and due time: the polls it led to, the first one's delay, and ``status``.
+
+    A poll belongs to its product's latest due time at or before its fetch. Due times and
+    polls are put in one order per product and day; what comes before a day's first due time
+    belongs to the last one of an earlier day, so no task needs the whole of a busy product.
+    """
+    due = schedule.select("product_id", F.col("due_at").alias("_at"), F.col("due_at")).distinct()
+    made = poll_outcomes(polls).select("product_id", F.col("fetched_at").alias("_at"), "fetched_at", (F.col("outcome") == "ok").alias("_ok"))
+    rows = due.unionByName(made, allowMissingColumns=True).withColumn("_day", F.to_date("_at"))
+    last_due = due.groupBy("product_id", F.to_date("due_at").alias("_day")).agg(F.max("due_at").alias("_last"))
+    days = rows.select("product_id", "_day").distinct().join(last_due, ["product_id", "_day"], "left")
+    earlier = Window.partitionBy("product_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = days.select("product_id", "_day", F.last("_last", ignorenulls=True).over(earlier).alias("_carried"))
+    in_day = Window.partitionBy("product_id", "_day").orderBy("_at", F.col("due_at").isNull())
+    own = F.last("due_at", ignorenulls=True).over(in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    placed = rows.withColumn("_own", own).join(carried, ["product_id", "_day"]).withColumn("due_at", F.coalesce("_own", "_carried"))
+    status = F.when(F.max("_ok"), "ok").when(F.count("fetched_at") > 0, "failed").otherwise("missed")
+    return placed.where(F.col("due_at").isNotNull()).groupBy("product_id", "due_at").agg(
+        F.count("fetched_at").alias("polls"),
+        F.min("fetched_at").alias("first_fetched_at"),
+        ((F.unix_micros(F.min("fetched_at")) - F.unix_micros("due_at")) / F.lit(1_000_000.0)).alias("delay_seconds"),
+        status.alias("status"),
+    )
+
+
+def recovered_payloads(polls: DataFrame) -> DataFrame:
+    """Prices of rejected polls whose body has the older shape ``{"data": {"amount": ...}}``.
+
+    The amount must pass the rules for prices; a body that also has a ``price`` isn't old.
+    """
+    body = F.from_json("body", "data STRUCT<amount: STRING>", STRICT_JSON)
+    old = F.col("body").rlike(r"^\s*\{") & single_json("body") & ~F.array_contains(F.json_object_keys("body"), "price")
+    price = strict_double(body["data"]["amount"])
+    found = polls.where(old).select("poll_id", "product_id", "fetched_at", price.alias("price"))
+    return found.where(finite(F.col("price")) & (F.col("price") > 0)).dropDuplicates(["poll_id"])

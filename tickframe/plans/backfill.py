@@ -49,7 +49,7 @@ def backfill_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each run's sequential backfill would have stopped, and why."""
-    return backfill(spark, data_dir).cutoff
+    return B.backfill_cutoff(read_table(spark, data_dir, "backfill_runs"), read_table(spark, data_dir, "candle_pages"))
 
 
 def backfill_candles(spark: SparkSession, data_dir: str) -> DataFrame:

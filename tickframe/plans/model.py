@@ -79,6 +79,11 @@ def next_close_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.next_close_regression(direction_labels(spark, data_dir))
 
 
+def backtest_direction_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What acting on the direction model would have returned on the latest fifth of the candles."""
+    return M.backtest_direction(direction_labels(spark, data_dir))
+
+
 def fit_direction_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the forest on the train rows and describe it: one row per tree with its weight and size."""
     labelled = direction_labels(spark, data_dir)

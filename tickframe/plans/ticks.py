@@ -6,11 +6,15 @@ returns the job's result as a DataFrame.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.operators import ticks as T
 from tickframe.session import scratch_path
+from tickframe.sources.fetch import ticker_plan
+from tickframe.sources.table_sets import published
 from tickframe.sources.tables import read_table
 
 
@@ -100,6 +104,21 @@ def tick_price_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.tick_price_jumps(ok_ticks(spark, data_dir))
 
 
+def poll_schedule_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Path of the ticker request for each product and due time of the poll schedule."""
+    return ticker_plan(read_table(spark, data_dir, "poll_schedule"))
+
+
+def poll_schedule_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each scheduled poll ran, how late, and whether it gave a valid reading."""
+    return T.poll_schedule_status(read_table(spark, data_dir, "poll_schedule"), _polls(spark, data_dir))
+
+
+def recover_old_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prices recovered from rejected polls of the older payload shape, as a table."""
+    return published(T.recovered_payloads(_polls(spark, data_dir)), scratch_path(spark, "recovered_ticks"), "ticks")
+
+
 # Reference SQL (DuckDB dialect) over the landing tables registered as views.
 # Poll validation: body must be a JSON object whose price text is a plain
 # decimal literal; times are full ISO instants truncated to microseconds.
@@ -213,6 +232,29 @@ SELECT product_id, date_trunc('hour', "timestamp") AS hour,
 FROM k GROUP BY 1, 2
 """
 
+POLL_SCHEDULE_REQUESTS_SQL = """
+SELECT DISTINCT product_id, timezone('UTC', due_at) AS due_at, '/products/' || product_id || '/ticker' AS path FROM poll_schedule
+"""
+
+POLL_SCHEDULE_STATUS_SQL = _POLL_OUTCOMES + """
+, k_ids AS (SELECT poll_id FROM k),
+made AS (SELECT DISTINCT poll_id, product_id, timezone('UTC', fetched_at) AS fetched_at, poll_id IN (SELECT poll_id FROM k_ids) AS ok FROM ticker_polls),
+due AS (SELECT DISTINCT product_id, timezone('UTC', due_at) AS due_at FROM poll_schedule),
+of AS (SELECT made.*, due.due_at FROM made ASOF JOIN due ON made.product_id = due.product_id AND made.fetched_at >= due.due_at)
+SELECT due.product_id, due.due_at, count(of.poll_id) AS polls, min(of.fetched_at) AS first_fetched_at,
+       (epoch_us(min(of.fetched_at)) - epoch_us(due.due_at)) / 1000000 AS delay_seconds,
+       CASE WHEN bool_or(of.ok) THEN 'ok' WHEN count(of.poll_id) > 0 THEN 'failed' ELSE 'missed' END AS status
+FROM due LEFT JOIN of ON due.product_id = of.product_id AND due.due_at = of.due_at GROUP BY 1, 2
+"""
+
+RECOVER_OLD_PAYLOADS_SQL = r"""
+WITH p AS (SELECT DISTINCT poll_id, product_id, fetched_at, body FROM ticker_polls WHERE json_valid(body)),
+a AS (SELECT poll_id, product_id, timezone('UTC', fetched_at) AS fetched_at, body ->> '$.data.amount' AS amount FROM p
+      WHERE json_type(body) = 'OBJECT' AND NOT list_contains(json_keys(body), 'price'))
+SELECT poll_id, product_id, fetched_at, amount::DOUBLE AS price FROM a
+WHERE regexp_matches(amount, '^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$') AND isfinite(amount::DOUBLE) AND amount::DOUBLE > 0
+"""
+
 TICK_PRICE_JUMPS_SQL = _POLL_OUTCOMES + """
 , l AS (SELECT poll_id, product_id, "timestamp", price,
                lag(price) OVER (PARTITION BY product_id ORDER BY "timestamp", fetched_at, poll_id) AS prev_price FROM k)
@@ -221,9 +263,10 @@ FROM l WHERE prev_price IS NOT NULL AND abs(price / prev_price - 1) > 0.2
 """
 
 
-def _existing_ids(spark: SparkSession, path: str) -> DataFrame | None:
+def _existing_ids(spark: SparkSession, path: str, days: list[datetime.date]) -> DataFrame | None:
+    """Ids of the stored polls that landed on ``days``; no other partition is read."""
     try:
-        return spark.read.parquet(path).select("poll_id")
+        return spark.read.schema("poll_id BIGINT, landed_on DATE").parquet(path).where(F.col("landed_on").isin(days)).select("poll_id")
     except Exception as err:
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
             raise
@@ -234,12 +277,14 @@ def ingest_job(spark: SparkSession, polls: DataFrame, history_path: str, quarant
     """Append new ok ticks to the tick history and new failures to the quarantine.
 
     Polls whose id is already in either table are skipped, so re-running over
-    polls already ingested adds no rows. The history is partitioned by
-    product. Returns the per-product outcome counts of the polls ingested now.
+    polls already ingested adds no rows. Both tables are partitioned by landing
+    date, and all copies of a poll have the same one, so ids are looked up only
+    in the partitions of the dates that ``polls`` holds. Returns the per-product outcome counts of the polls ingested now.
     """
-    outcomes = T.poll_outcomes(polls)
+    outcomes = T.poll_outcomes(polls).withColumn("landed_on", F.to_date("landed_at"))
+    days = [r[0] for r in polls.select(F.to_date("landed_at")).distinct().collect()]
     for path in (history_path, quarantine_path):
-        seen = _existing_ids(spark, path)
+        seen = _existing_ids(spark, path, days)
         if seen is not None:
             outcomes = outcomes.join(seen, "poll_id", "left_anti")
     # Stored before the first write: which polls are new depends on the tables written below.
@@ -247,13 +292,14 @@ def ingest_job(spark: SparkSession, polls: DataFrame, history_path: str, quarant
     outcomes.write.parquet(new)
     outcomes = spark.read.parquet(new)
     (
-        outcomes.where(F.col("outcome") == "ok").select(*T.TICK_COLUMNS)
-        .repartitionByRange("product_id", "fetched_at")
-        .write.mode("append").partitionBy("product_id").parquet(history_path)
+        outcomes.where(F.col("outcome") == "ok").select(*T.TICK_COLUMNS, "landed_on")
+        .repartitionByRange("landed_on", "product_id", "fetched_at")
+        .write.mode("append").partitionBy("landed_on").parquet(history_path)
     )
     (
         outcomes.where(F.col("outcome") != "ok")
-        .select("poll_id", "product_id", "fetched_at", "landed_at", "status", "attempts", "outcome")
-        .write.mode("append").parquet(quarantine_path)
+        .select("poll_id", "product_id", "fetched_at", "landed_at", "status", "attempts", "outcome", "landed_on")
+        .repartitionByRange("landed_on", "poll_id")
+        .write.mode("append").partitionBy("landed_on").parquet(quarantine_path)
     )
     return outcomes.groupBy("product_id", "outcome").agg(F.count(F.lit(1)).alias("polls"))

@@ -63,6 +63,14 @@ TICK_LINES = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
+POLL_SCHEDULE = T.StructType([
+    T.StructField("due_id", T.LongType()),
+    T.StructField("product_id", T.StringType()),
+    T.StructField("due_at", T.TimestampType()),
+])
+
+CANDLE_LINES = TICK_LINES
+
 LANDING = {
     "products": PRODUCTS,
     "backfill_runs": BACKFILL_RUNS,
@@ -70,6 +78,8 @@ LANDING = {
     "ticker_polls": TICKER_POLLS,
     "trades": TRADES,
     "tick_lines": TICK_LINES,
+    "poll_schedule": POLL_SCHEDULE,
+    "candle_lines": CANDLE_LINES,
 }
 
 TICKS = T.StructType([

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -34,6 +34,33 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+_MADE: list[str] = []
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared root, unique to this run of a job."""
-    return f"{checkpoint_root(spark)}/tickframe/{name}/{uuid.uuid4().hex}"
+    path = f"{checkpoint_root(spark)}/tickframe/{name}/{uuid.uuid4().hex}"
+    _MADE.append(path)
+    return path
+
+
+def stored(frame: DataFrame, name: str) -> DataFrame:
+    """``frame``, computed once and read back from a fresh table under the shared root."""
+    path = scratch_path(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this process made; nothing happens when it is gone already."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+
+
+def clear_scratch(spark: SparkSession) -> None:
+    """Delete all tables that this process stored under the shared root.
+
+    For long sessions, between jobs: results of earlier jobs can't be read any more.
+    """
+    while _MADE:
+        delete_folder(spark, _MADE.pop())

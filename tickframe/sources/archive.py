@@ -15,19 +15,19 @@ instant).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickframe import schemas
-from tickframe.functions import finite, iso_instant, single_json
+from tickframe.functions import STRICT_JSON, finite, iso_instant, single_json
 
-_TEXT_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt_record", "allowNonNumericNumbers": "false"}
-_NUMBER_OPTIONS = {"allowNonNumericNumbers": "false"}
+_TEXT_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt_record", **STRICT_JSON}
 
 HISTORY_COLUMNS = ["line_id", "product_id", "timestamp", "fetched_at", "price", "bid", "ask", "volume_24h"]
 
 
-def _clean(line):
+def clean_line(line: Column) -> Column:
+    """The column ``line`` without one trailing carriage return and a leading byte order mark."""
     no_cr = F.when(line.endswith("\r"), F.expr("substring(line, 1, length(line) - 1)")).otherwise(line)
     return F.when(no_cr.startswith("\ufeff"), F.substring(no_cr, 2, 1 << 30)).otherwise(no_cr)
 
@@ -42,10 +42,10 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     cleaned = lines.select(
         "line_id", "path", "line_no",
         F.col("line").endswith("\r").alias("crlf"),
-        _clean(F.col("line")).alias("_l"),
+        clean_line(F.col("line")).alias("_l"),
     )
     text = F.from_json("_l", schemas.ARCHIVE_LINE_TEXT, _TEXT_OPTIONS)
-    numbers = F.from_json("_l", schemas.ARCHIVE_LINE_NUMBERS, _NUMBER_OPTIONS)
+    numbers = F.from_json("_l", schemas.ARCHIVE_LINE_NUMBERS, STRICT_JSON)
     staged = cleaned.select(
         "line_id", "path", "line_no", "crlf",
         F.element_at(F.split("path", "/"), -2).alias("product_id"),

@@ -130,7 +130,11 @@ def candle_requests(plan: DataFrame, runs: DataFrame, base_url: str) -> DataFram
 
 def ticker_requests(schedule: DataFrame, base_url: str) -> DataFrame:
     """Ticker requests from a (product_id, due_at) schedule; entries that repeat give one request."""
+    return ticker_plan(schedule).select("product_id", "due_at", F.concat(F.lit(base_url.rstrip("/")), "path").alias("url"))
+
+
+def ticker_plan(schedule: DataFrame) -> DataFrame:
+    """Path of the ticker request for each product and due time of a schedule."""
     return schedule.select("product_id", "due_at").distinct().select(
-        "product_id", "due_at",
-        F.format_string(base_url.rstrip("/") + TICKER_PATH, F.col("product_id")).alias("url"),
+        "product_id", "due_at", F.format_string(TICKER_PATH, F.col("product_id")).alias("path")
     )
