@@ -130,8 +130,8 @@ def phrases_words(text):
 def test_proximity(spark):
     docs = spark.createDataFrame([(1, "a z b"), (2, "a z z z b"), (3, "b a")], "doc_id bigint, text string")
     windows, _ = phrases.phrase_windows(spark.createDataFrame([(1, "a b")], "item_id bigint, text string"), 10)
-    index = phrases.posting_index(docs, windows.select("word").distinct())
-    ids = index.where("word IS NULL").select("doc", "id")
+    index = phrases.posting_index(docs, windows)
+    ids = index.where("term IS NULL").select("doc", "id")
     assert {r["id"] for r in phrases.proximity_matches(index, windows, 2).join(ids, "doc").collect()} == {1, 3}
 
 

@@ -26,64 +26,72 @@ def words(text: Column) -> Column:
 
 
 def phrase_windows(items: DataFrame, length: int, id_col: str = "item_id", text_col: str = "text") -> tuple[DataFrame, DataFrame]:
-    """Distinct windows (window, size, place, word), and which items have them (item, window).
+    """Distinct windows (window, size, place, word, term), and which items have them (item, window).
 
-    An item with fewer than ``length`` words, but any, is one window. Items without an id
-    or without words have none.
+    ``window`` and ``term`` are numbers for the window and the word. An item with fewer than
+    ``length`` words, but any, is one window. Items without an id or without words have none.
     """
     own = items.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("string").alias("item"), words(F.col(text_col)).alias("words")).where("size(words) > 0")
-    cut = own.select("item", F.explode(F.expr(f"transform(sequence(1, greatest(1, size(words) - {length - 1})), i -> slice(words, i, {length}))")).alias("words"))
-    of_items = stored(cut.select("item", "words", F.sha2(F.concat_ws(" ", "words"), 256).alias("window")).distinct())
-    windows = of_items.dropDuplicates(["window"]).select("window", F.size("words").alias("size"), F.posexplode("words").alias("place", "word"))
-    return stored(windows), of_items.select("item", "window")
+    cut = stored(own.select("item", F.explode(F.expr(f"transform(sequence(1, greatest(1, size(words) - {length - 1})), i -> slice(words, i, {length}))")).alias("words")).distinct())
+    numbered = stored(cut.select("words").distinct().withColumn("window", F.monotonically_increasing_id()))
+    spread = numbered.select("window", F.size("words").alias("size"), F.posexplode("words").alias("place", "word"))
+    terms = stored(spread.select("word").distinct().withColumn("term", F.monotonically_increasing_id()))
+    return stored(spread.join(terms, "word")), cut.join(numbered, "words").select("item", "window")
 
 
-def posting_index(docs: DataFrame, vocabulary: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Postings (doc, position, word) of the words in ``vocabulary`` (column ``word``).
+def posting_index(docs: DataFrame, windows: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Postings (doc, position, term) of the words that ``windows`` hold.
 
-    ``doc`` numbers the rows of ``docs``. One more posting per row, without a word, has the
+    ``doc`` numbers the rows of ``docs``. One more posting per row, without a term, has the
     row's id (``id``) and, as its position, the number of words.
     """
     tokens = docs.select(
         F.monotonically_increasing_id().alias("doc"), F.col(id_col).alias("id"), F.concat(words(F.col(text_col)), F.array(F.lit(None).cast("string"))).alias("words")
     ).select("doc", "id", F.posexplode("words").alias("position", "word"))
-    found = tokens.join(vocabulary.select("word", F.lit(True).alias("known")), "word", "left").where("known OR word IS NULL")
-    return stored(found.select("doc", "position", "word", F.when(F.col("word").isNull(), F.col("id")).alias("id")))
+    found = tokens.join(stored(windows.select("word", "term").distinct()), "word", "left").where("term IS NOT NULL OR word IS NULL")
+    return stored(found.select("doc", "position", "term", F.when(F.col("word").isNull(), F.col("id")).alias("id")))
 
 
-def phrase_matches(index: DataFrame, windows: DataFrame, rarest: int = 3) -> DataFrame:
-    """Exact occurrences (window, doc, start, size) of ``windows``, from their ``rarest`` words on."""
-    postings = index.where("word IS NOT NULL").select("doc", "position", "word")
-    counts = postings.groupBy("word").count()
+def phrase_matches(index: DataFrame, windows: DataFrame) -> DataFrame:
+    """Exact occurrences (window, doc, start, size) of ``windows``, from their rarest words on.
+
+    The list of a window's rarest word gives the candidates, that of the next one leaves few
+    of them, and only those are held against the lists of all other words.
+    """
+    postings = index.where("term IS NOT NULL").select("doc", "position", "term")
     order = Window.partitionBy("window").orderBy("count", "place")
-    ranked = stored(windows.join(counts, "word", "left").na.fill(0, ["count"]).withColumn("rank", F.row_number().over(order)).drop("count"))
-    start = (F.col("position") - F.col("place")).alias("start")
-    rare = ranked.where(F.col("rank") <= rarest)
-    lists = postings.join(stored(rare.select("word").distinct()), "word", "left_semi")  # few words and few postings
-    lists = lists.join(rare, "word").select("window", "doc", start, "size").where("start >= 0")
-    likely = stored(lists.groupBy("window", "doc", "start", "size").count().where(F.col("count") == F.least("size", F.lit(rarest))).drop("count"))
-    # Hold the survivors against the lists of the other words, in their documents only.
-    rest = likely.where(F.col("size") > rarest).join(ranked.where(F.col("rank") > rarest).drop("size"), "window")
-    rest = rest.select("window", "doc", "start", "size", (F.col("start") + F.col("place")).alias("position"), "word")
+    ranked = windows.join(postings.groupBy("term").count(), "term", "left").na.fill(0, ["count"]).withColumn("rank", F.row_number().over(order))
+    ranked = stored(ranked.select("window", "size", "place", "term", "rank"))
+    starts = postings.join(ranked.where("rank = 1"), "term").select("window", "doc", (F.col("position") - F.col("place")).alias("start"), "size").where("start >= 0")
+
+    def expected(found: DataFrame, of: DataFrame) -> DataFrame:
+        """Where the words ``of`` the windows must stand if what was ``found`` is an occurrence."""
+        return found.join(of.drop("size"), "window").select("window", "doc", "start", "size", (F.col("start") + F.col("place")).alias("position"), "term")
+
+    second = ranked.where("rank = 2")
+    lists = postings.join(stored(second.select("term").distinct()), "term", "left_semi")
+    likely = expected(starts, second).join(lists, ["doc", "position", "term"]).select("window", "doc", "start", "size")
+    likely = stored(likely.unionByName(starts.where("size = 1")))
     near = postings.join(stored(likely.select("doc").distinct()), "doc", "left_semi")
-    whole = rest.join(near, ["doc", "position", "word"]).groupBy("window", "doc", "start", "size").count().where(F.col("count") == F.col("size") - rarest)
-    return whole.drop("count").unionByName(likely.where(F.col("size") <= rarest))
+    rest = expected(likely, ranked.where("rank > 2")).join(near, ["doc", "position", "term"])
+    whole = rest.groupBy("window", "doc", "start", "size").count().where("count = size - 2").drop("count")
+    return whole.unionByName(likely.where("size <= 2"))
 
 
 def proximity_matches(index: DataFrame, windows: DataFrame, within: int) -> DataFrame:
     """Places (window, doc, position of the rarest word) around which all distinct words of a
     window occur, in any order, at most ``within`` words away."""
-    postings = index.where("word IS NOT NULL").select("doc", "position", "word")
-    terms = windows.select("window", "word").distinct()
-    order = Window.partitionBy("window").orderBy("count", "word")
-    ranked = terms.join(postings.groupBy("word").count(), "word", "left").na.fill(0, ["count"]).withColumn("rank", F.row_number().over(order))
+    postings = index.where("term IS NOT NULL").select("doc", "position", "term")
+    terms = windows.select("window", "term").distinct()
+    order = Window.partitionBy("window").orderBy("count", "term")
+    ranked = terms.join(postings.groupBy("term").count(), "term", "left").na.fill(0, ["count"]).withColumn("rank", F.row_number().over(order))
     ranked = stored(ranked.withColumn("terms", F.count("*").over(Window.partitionBy("window"))).drop("count"))
     block = F.floor(F.col("position") / (within + 1))
-    anchors = postings.join(ranked.where("rank = 1").select("word", "window", "terms"), "word").select("window", "doc", "terms", F.col("position").alias("at"))
+    anchors = postings.join(ranked.where("rank = 1").select("term", "window", "terms"), "term").select("window", "doc", "terms", F.col("position").alias("at"))
     near = anchors.withColumn("block", F.explode(F.expr(f"sequence(floor(at / {within + 1}) - 1, floor(at / {within + 1}) + 1)")))
-    near = near.join(ranked.select("window", "word"), "window").join(postings.withColumn("block", block), ["doc", "block", "word"])
+    near = near.join(ranked.select("window", "term"), "window").join(postings.withColumn("block", block), ["doc", "block", "term"])
     near = near.where(F.abs(F.col("position") - F.col("at")) <= within)
-    return near.groupBy("window", "doc", "at", "terms").agg(F.count_distinct("word").alias("n")).where("n = terms").select("window", "doc", F.col("at").alias("position"))
+    return near.groupBy("window", "doc", "at", "terms").agg(F.count_distinct("term").alias("n")).where("n = terms").select("window", "doc", F.col("at").alias("position"))
 
 
 def benchmark_overlap(
@@ -95,11 +103,11 @@ def benchmark_overlap(
     Null and empty texts have no words. Repeated rows and null ids get a row each.
     """
     windows, of_items = phrase_windows(benchmark, length, item_id, item_text)
-    index = posting_index(docs, stored(windows.select("word").distinct()), id_col, text_col)
+    index = posting_index(docs, windows, id_col, text_col)
     found = stored(phrase_matches(index, windows))
     hit = found.select("doc", F.explode(F.expr("sequence(start, start + size - 1)")).alias("position")).distinct().groupBy("doc").agg(F.count("*").alias("n_hit"))
     items = found.select("doc", "window").distinct().join(of_items, "window").groupBy("doc").agg(F.array_sort(F.collect_set("item")).alias("items"))
-    rows = index.where("word IS NULL").select("doc", F.col("id").alias(id_col), F.col("position").cast("long").alias("n_words"))
+    rows = index.where("term IS NULL").select("doc", F.col("id").alias(id_col), F.col("position").cast("long").alias("n_words"))
     return rows.join(hit.join(items, "doc"), "doc", "left").select(
         id_col, "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items")
     )
