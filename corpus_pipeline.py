@@ -48,12 +48,18 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return _joined(docs, rest, "left_anti").unionByName(once)
 
 
+def whole_characters(kept: Column) -> Column:
+    """The text of UTF-8 bytes, without those that a cut has parted from the rest of their character."""
+    character = r"[\xC2-\xDF][\x80-\xBF]|[\xE0-\xEF][\x80-\xBF]{2}|[\xF0-\xF4][\x80-\xBF]{3}"
+    each_byte = F.decode(kept, "ISO-8859-1")
+    whole = F.regexp_replace(each_byte, f"({character})|[\\x80-\\xFF]", "$1")
+    return F.make_valid_utf8(F.encode(whole, "ISO-8859-1").cast("string"))
+
+
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document holds; a document of which nothing is left goes."""
     left = remove_repeated_bytes(docs).where("n_removed = 0 OR n_removed < n_bytes")
-    # A cut may part the bytes of a character; what isn't a whole character goes too.
-    text = F.regexp_replace(F.make_valid_utf8(F.col("kept_bytes").cast("string")), "�", "")
-    left = left.withColumn("text", F.when(F.col("n_removed") > 0, text).otherwise(F.col("text")))
+    left = left.withColumn("text", F.when(F.col("n_removed") > 0, whole_characters(F.col("kept_bytes"))).otherwise(F.col("text")))
     return left.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 
