@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.conftest import data_root
@@ -40,3 +41,11 @@ def test_stages_take_empty_tables(spark, tmp_path, name):
     spark.createDataFrame([], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     spark.createDataFrame([], "doc_id bigint, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     assert dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path)).isEmpty()
+
+
+def test_cuts_keep_whole_characters(spark):
+    """Made-up cuts; a replacement character that the text itself holds stays."""
+    text = "a\ufffdé€😀b".encode()
+    kept = [text, text[:-2], text[2:], text[:6] + text[7:], b"", b"plain"]
+    rows = spark.createDataFrame([(i, k) for i, k in enumerate(kept)], "i int, kept binary").select("i", corpus_pipeline.whole_characters(F.col("kept")).alias("t"))
+    assert {r["i"]: r["t"] for r in rows.collect()} == {i: k.decode(errors="ignore") for i, k in enumerate(kept)}
