@@ -66,7 +66,7 @@ def pack_blocks(docs: DataFrame, keys: list[str | Column], blocks: int) -> DataF
                 names=["block", "data"],
             )
 
-    return rows.mapInArrow(pack, "block int, data binary")
+    return rows.mapInArrow(trimmed_batches(pack), "block int, data binary")
 
 
 def _to_stream(batch: pa.RecordBatch) -> bytes:
@@ -76,11 +76,27 @@ def _to_stream(batch: pa.RecordBatch) -> bytes:
     return sink.getvalue().to_pybytes()
 
 
-def _run_and_trim(function: Callable[..., pa.Table], *tables: pa.Table) -> pa.Table:
-    out = function(*tables)
+def give_back() -> None:
+    """Return freed memory to the system: that which Arrow keeps for later and that of the C library."""
+    pa.default_memory_pool().release_unused()
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc has it
     if trim:
         trim(0)
+
+
+def trimmed_batches(function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """``function`` of the batches of a task, after which the worker gives freed memory back."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        give_back()
+
+    return run
+
+
+def _run_and_trim(function: Callable[..., pa.Table], *tables: pa.Table) -> pa.Table:
+    out = function(*tables)
+    give_back()
     return out
 
 

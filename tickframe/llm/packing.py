@@ -19,6 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickframe.llm.blocks import trimmed_batches
 from tickframe.llm.prefix import Prefixes
 
 SCHEMA = "start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, tokens binary"
@@ -213,7 +214,7 @@ def pack_documents(
         if done := packer.close():
             yield table(done, kind)
 
-    return rows.mapInArrow(pack, schema)
+    return rows.mapInArrow(trimmed_batches(pack), schema)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickframe.llm.blocks import trimmed, trimmed_batches
 from tickframe.llm.components import components
 from tickframe.llm.prefix import scatter
 from tickframe.llm.stored import stored
@@ -100,7 +101,7 @@ def fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle: int) -> D
             prints = np.array([fingerprint(x.as_py() or b"", shingle) for x in batch.column(1)], np.uint64)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64))], names=["id", "print"])
 
-    return rows.mapInArrow(hashed, f"id {rows.schema['id'].dataType.simpleString()}, print bigint")
+    return rows.mapInArrow(trimmed_batches(hashed), f"id {rows.schema['id'].dataType.simpleString()}, print bigint")
 
 
 def _close(prints: np.ndarray, most: int) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -191,8 +192,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         a, b = _links(keys, prints, bits)
         return pa.table({"a": a.view(np.int64), "b": b.view(np.int64)})
 
-    spread_out = groups.select("print").mapInArrow(spread, "bucket int, keys binary, prints binary")
-    links = spread_out.groupBy("bucket").applyInArrow(link, "a bigint, b bigint")
+    spread_out = groups.select("print").mapInArrow(trimmed_batches(spread), "bucket int, keys binary, prints binary")
+    links = spread_out.groupBy("bucket").applyInArrow(trimmed(link), "a bigint, b bigint")
     of_print = groups.join(components(links).withColumnRenamed("node", "print"), "print", "left").withColumn("component", F.coalesce("component", "print"))
     least = of_print.groupBy("component").agg(F.min("first").alias("component_id"))
     named = stored(of_print.join(least, "component").select("print", "component_id"))
