@@ -17,7 +17,7 @@ from tickframe.llm.perplexity import score_documents, toxic_ids, trusted_ids
 from tickframe.llm.phrases import benchmark_overlap
 from tickframe.llm.repeated_bytes import remove_repeated_bytes
 from tickframe.llm.simhash import near_duplicates
-from tickframe.llm.stored import stored
+from tickframe.llm.stored import small_batches, stored
 from tickframe.session import scratch_path
 
 
@@ -34,6 +34,7 @@ def _joined(docs: DataFrame, rows: DataFrame, how: str) -> DataFrame:
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that language models find too surprising or too much like toxic ones."""
+    small_batches(spark)
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     scored = score_documents(docs.select("doc_id", "lang", "text", _row()), trusted_ids(labels), toxic=toxic_ids(labels))
     return _joined(docs, stored(scored.where("NOT keep").select("row").distinct()), "left_anti")
@@ -41,6 +42,7 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document, that with the smallest id, of each group of near-duplicates."""
+    small_batches(spark)
     groups = stored(near_duplicates(docs.select(_row(), "text"), id_col="row").groupBy("row", "component_id").count())
     again = stored(groups.where("row = component_id AND count > 1").select("row"))  # rows that are there more than once
     rest = stored(groups.where("row <> component_id OR count > 1").select("row"))
@@ -58,6 +60,7 @@ def whole_characters(kept: Column) -> Column:
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document holds; a document of which nothing is left goes."""
+    small_batches(spark)
     left = remove_repeated_bytes(docs).where("n_removed = 0 OR n_removed < n_bytes")
     left = left.withColumn("text", F.when(F.col("n_removed") > 0, whole_characters(F.col("kept_bytes"))).otherwise(F.col("text")))
     return left.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
@@ -72,6 +75,7 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the remaining documents into sequences of 2048 tokens."""
+    small_batches(spark)
     return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
