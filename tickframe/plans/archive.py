@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.operators import ticks as TK
-from tickframe.session import scratch_path
+from tickframe.session import scratch_path, stored
 from tickframe.sources import archive as A
 from tickframe.plans.ticks import _POLL_OUTCOMES
+from tickframe.sources.table_sets import TableSet
 from tickframe.sources.tables import read_table
 
 
@@ -18,8 +19,11 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_tick_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted archive lines as a typed tick table."""
-    return A.read_tick_history(_lines(spark, data_dir))
+    """Accepted archive lines as a typed tick table; the refused ones are written to a table beside it."""
+    classified = stored(A.classify_lines(_lines(spark, data_dir)), "archive_lines")
+    tables = TableSet(spark, scratch_path(spark, "tick_archive"))
+    tables.publish({"ticks": A.accepted_ticks(classified), "rejected": A.rejected_lines(classified)})
+    return tables.read("ticks")
 
 
 def rejected_history_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from tickframe.operators import backfill as B
 from tickframe.session import scratch_path
+from tickframe.sources.table_sets import TableSet
 from tickframe.sources.tables import read_table
 
 HISTORY_SCHEMA = T.StructType([
@@ -53,8 +54,11 @@ def backfill_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_candles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's de-duplicated, typed candle set, before anything is written."""
-    return backfill(spark, data_dir).candles
+    """Each run's de-duplicated, typed candle set; malformed rows of its pages are set aside beside it."""
+    bf = backfill(spark, data_dir)
+    tables = TableSet(spark, scratch_path(spark, "backfill_sets"))
+    tables.publish({"candles": bf.candles, "rejected": bf.rejected})
+    return tables.read("candles")
 
 
 def rejected_candle_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -91,8 +91,8 @@ def publish_histories_job(bf: B.Backfill, lines: DataFrame, path: str) -> TableS
         "candle_history": bf.history(),
         "backfill_progress": bf.progress(),
         "rejected_candle_rows": bf.rejected,
-        "read_tick_history": classified.where("status = 'accepted'").select(*A.HISTORY_COLUMNS),
-        "rejected_history_lines": classified.where("status = 'rejected'").select("line_id", "path", "line_no", "reason"),
+        "read_tick_history": A.accepted_ticks(classified),
+        "rejected_history_lines": A.rejected_lines(classified),
     })
     return tables
 

@@ -9,6 +9,8 @@ from tickframe.operators import model as M
 from tickframe.operators import trades as TR
 from tickframe.operators.profile import describe
 from tickframe.plans.backfill import BACKFILL_CHAIN, history_frame
+from tickframe.session import scratch_path
+from tickframe.sources.table_sets import published
 from tickframe.sources.tables import read_table
 
 
@@ -18,8 +20,9 @@ def label_candles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def direction_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored hourly candles labelled with the next close and the up flag."""
-    return M.direction_labels(history_frame(spark, data_dir))
+    """Stored hourly candles labelled with the next close and the up flag, written as a table."""
+    labelled = M.direction_labels(history_frame(spark, data_dir))
+    return published(labelled, scratch_path(spark, "direction_labels"), "labels")
 
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,7 +192,5 @@ def direction_model_job(spark: SparkSession, data_dir: str, out_dir: str) -> dic
 
 def direction_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole model job into a fresh folder and return its test predictions."""
-    from tickframe.session import scratch_path
-
     paths = direction_model_job(spark, data_dir, scratch_path(spark, "direction_model"))
     return spark.read.parquet(paths["predictions"])

@@ -18,7 +18,7 @@ def _trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedupe_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trade feed once per trade (no write; see ``write_trades`` for the stored table)."""
+    """The trade feed once per trade (no write; see ``write_deduped_trades`` for the stored table)."""
     return T.dedupe_trades(_trades(spark, data_dir))
 
 

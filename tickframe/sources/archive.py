@@ -86,14 +86,24 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def accepted_ticks(classified: DataFrame) -> DataFrame:
+    """The ticks among classified lines."""
+    return classified.where(F.col("status") == "accepted").select(*HISTORY_COLUMNS)
+
+
+def rejected_lines(classified: DataFrame) -> DataFrame:
+    """The refused ones among classified lines, with the reason."""
+    return classified.where(F.col("status") == "rejected").select("line_id", "path", "line_no", "reason")
+
+
 def read_tick_history(lines: DataFrame) -> DataFrame:
     """Accepted archive lines as typed ticks, one row per line (repeats included)."""
-    return classify_lines(lines).where(F.col("status") == "accepted").select(*HISTORY_COLUMNS)
+    return accepted_ticks(classify_lines(lines))
 
 
 def rejected_history_lines(lines: DataFrame) -> DataFrame:
     """Quarantine report: non-blank lines that cannot become ticks, with the reason."""
-    return classify_lines(lines).where(F.col("status") == "rejected").select("line_id", "path", "line_no", "reason")
+    return rejected_lines(classify_lines(lines))
 
 
 def archive_format_census(lines: DataFrame) -> DataFrame:
