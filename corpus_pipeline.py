@@ -61,7 +61,7 @@ def whole_characters(kept: Column) -> Column:
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document holds; a document of which nothing is left goes."""
     small_batches(spark)
-    left = remove_repeated_bytes(docs).where("n_removed = 0 OR n_removed < n_bytes")
+    left = remove_repeated_bytes(docs, block_bytes=2 << 20).where("n_removed = 0 OR n_removed < n_bytes")
     left = left.withColumn("text", F.when(F.col("n_removed") > 0, whole_characters(F.col("kept_bytes"))).otherwise(F.col("text")))
     return left.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
