@@ -74,3 +74,28 @@ def test_whole_model_job_writes_its_stages(spark, sf_dir, tmp_path):
     assert spark.read.parquet(paths["labelled"]).count() == M.direction_labels(history_frame(spark, sf_dir)).count()
     from pyspark.ml import PipelineModel
     assert PipelineModel.load(paths["model"]).stages[-1].getNumTrees == 100
+
+
+def test_the_model_that_does_best_later_is_chosen(spark):
+    """Made-up candles: open and close tell the next move, but only to trees that look at both."""
+    import datetime as dt
+    import random
+
+    draw, rows = random.Random(3), []
+    for product in "PQ":
+        for h in range(400):
+            a, b = draw.random(), draw.random()
+            rows.append((product, dt.datetime(2025, 1, 1) + dt.timedelta(hours=h), a, 1.0, 1.0, 1.0, b, 1.0, int((a > 0.5) != (b > 0.4))))
+    columns = "product_id string, time timestamp, open double, high double, low double, close double, volume double, target_next_close double, target_up int"
+    candidates = {"flat": M.forest_pipeline(numTrees=5, maxDepth=0), "deep": M.forest_pipeline(numTrees=20), "same": M.forest_pipeline(numTrees=20)}
+    model, about = M.select_direction_model(spark.createDataFrame(rows, columns), candidates)
+    flat, deep, same = about.collect()
+    assert (flat["chosen"], deep["chosen"], same["chosen"]) == (False, True, False)
+    assert flat["valid_auc"] == 0.5 and deep["valid_auc"] == same["valid_auc"] > 0.9 < deep["test_auc"]
+    assert flat["test_auc"] is None and flat["valid_rows"] == deep["valid_rows"] == 480
+    assert model.stages[-1].getNumTrees == 20
+
+
+def test_choosing_a_model_refuses_a_single_class(spark, labelled):
+    with pytest.raises(M.SingleClassError):
+        M.select_direction_model(labelled.withColumn("target_up", F.lit(0)), M.direction_candidates())

@@ -8,11 +8,12 @@ volume), so no target can leak into them. Splits are a deterministic hash of
 
 from __future__ import annotations
 
+import json
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -120,8 +121,8 @@ def forest_pipeline(label: str = "label", **overrides) -> Pipeline:
     return Pipeline(stages=[assembler, forest])
 
 
-def fit_direction_model(train: DataFrame, label: str = "label") -> PipelineModel:
-    """Fit the up-versus-not-up forest on feature rows (refuses a single-class set)."""
+def fit_direction_model(train: DataFrame, label: str = "label", pipeline: Pipeline | None = None) -> PipelineModel:
+    """Fit the up-versus-not-up forest, or another ``pipeline``, on feature rows (refuses a single-class set)."""
     leaked = set(TARGETS) & set(c for c in train.columns if c in FEATURES)
     assert not leaked, f"target among the features: {leaked}"
     data = train.select(*FEATURES, F.col(label).cast("double").alias(label)).persist(StorageLevel.MEMORY_AND_DISK)
@@ -129,7 +130,7 @@ def fit_direction_model(train: DataFrame, label: str = "label") -> PipelineModel
         _require_two_classes(data, label)
         # The forest reads its input several times (metadata, split candidates,
         # bagging); the persisted rows spare re-deriving them from the sources.
-        return forest_pipeline(label).fit(data)
+        return (pipeline or forest_pipeline(label)).fit(data)
     finally:
         data.unpersist()
 
@@ -290,3 +291,60 @@ def backtest_direction(labelled: DataFrame) -> DataFrame:
     so_far = Window.partitionBy("product_id").orderBy("time").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     growth = lambda share: F.product(F.coalesce(1 + share * F.col("next_return"), F.lit(1.0))).over(so_far)
     return scored.withColumn("strategy_growth", growth(F.col("position"))).withColumn("hold_growth", growth(F.lit(1)))
+
+
+def direction_candidates() -> dict[str, Pipeline]:
+    """Models to choose from, the preferred one first: forests of several depths and boosted trees."""
+    boosted = GBTClassifier(featuresCol="features", labelCol="label", maxIter=20, maxDepth=3, minInstancesPerNode=5, stepSize=0.1, seed=FOREST["seed"])
+    forest = forest_pipeline()
+    return {
+        "forest_6": forest,
+        "forest_3": forest_pipeline(maxDepth=3),
+        "forest_10": forest_pipeline(maxDepth=10),
+        "boosted": Pipeline(stages=[forest.getStages()[0], boosted]),
+    }
+
+
+CANDIDATE_SCHEMA = "candidate STRING, valid_rows BIGINT, valid_auc DOUBLE, chosen BOOLEAN, test_auc DOUBLE, settings STRING"
+
+
+def select_direction_model(labelled: DataFrame, candidates: dict[str, Pipeline], parallelism: int = 4) -> tuple[PipelineModel, DataFrame]:
+    """The candidate that does best on later data, fitted on all train rows, and a row about each candidate.
+
+    The train rows of ``chronological_split`` are cut into four equally long stretches of time.
+    Each candidate is fitted on all stretches before the second, third and fourth, and judged on
+    that one; stretches without both classes before them are left out. The mean AUC decides, ties
+    go to the earlier candidate. Only the winner is scored on the test rows. Raises
+    ``SingleClassError`` where the train rows hold a single class.
+    """
+    features = feature_table(labelled).join(chronological_split(labelled), ["product_id", "time"])
+    train, test = features.where("split = 'train'").drop("split"), features.where("split = 'test'").drop("split")
+    micros, every = F.unix_micros("time"), train.agg(F.min(F.unix_micros("time")).alias("first"), F.max(F.unix_micros("time")).alias("last")).first()
+    first, span = every["first"] or 0, (every["last"] or 0) - (every["first"] or 0)
+    # A row on a cut belongs to the later stretch; the last row of all to the fourth.
+    stretch = F.lit(1) + sum((F.lit(4) * (micros - first) >= k * span).cast("int") for k in (1, 2, 3))
+    train = stored(train.withColumn("stretch", stretch), "train_rows")
+    _require_two_classes(train, "label")
+
+    def judge(fit: tuple[int, str]) -> tuple[str, int, float | None]:
+        k, name = fit
+        fitted = fit_direction_model(train.where(F.col("stretch") < k), pipeline=candidates[name])
+        result = auc(stored(score(fitted, train.where(F.col("stretch") == k)), "validation")).first()
+        return name, result["test_rows"], result["auc"]
+
+    able = [k for k in (2, 3, 4) if train.where(F.col("stretch") < k).select("label").distinct().count() == 2]
+    with ThreadPoolExecutor(parallelism) as pool:
+        judged = list(pool.map(judge, [(k, name) for k in able for name in candidates]))
+    rows = {name: sum(n for other, n, _ in judged if other == name) for name in candidates}
+    aucs = {name: [found for other, _, found in judged if other == name and found is not None] for name in candidates}
+    means = {name: sum(found) / len(found) if found else None for name, found in aucs.items()}
+    best = max(candidates, key=lambda name: -1.0 if means[name] is None else means[name])  # the first of equals
+    model = fit_direction_model(train, pipeline=candidates[best])
+    tested = auc(stored(score(model, test), "test_scores")).first()["auc"]
+    about = [(name, rows[name], means[name], name == best, tested if name == best else None, _settings(pipeline)) for name, pipeline in candidates.items()]
+    return model, labelled.sparkSession.createDataFrame(about, CANDIDATE_SCHEMA)
+
+
+def _settings(pipeline: Pipeline) -> str:
+    classifier = pipeline.getStages()[-1]
+    return json.dumps({"model": type(classifier).__name__, **{p.name: value for p, value in classifier.extractParamMap().items()}}, sort_keys=True)

@@ -73,3 +73,18 @@ def bucketed_lag(
     return joined.withColumn(
         out_col, F.when(F.col("_rn") == 1, F.col("_carry")).otherwise(F.col("_lag"))
     ).drop("_bk", "_rn", "_lag", "_carry")
+
+
+def running_total(df: DataFrame, key: str, time_col: str, bucket: Column, value_col: str, out_col: str) -> DataFrame:
+    """Add ``out_col`` = sum of ``value_col`` over the key's rows at or before this row's ``time_col``.
+
+    Rows of one time count together. ``bucket`` must be monotone in ``time_col``; rows are
+    summed inside (key, bucket), and totals of earlier buckets are carried over.
+    """
+    staged = df.withColumn("_bk", bucket)
+    totals = staged.groupBy(key, "_bk").agg(F.sum(value_col).alias("_sum"))
+    earlier = Window.partitionBy(key).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = totals.select(key, "_bk", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_carry"))
+    inner = Window.partitionBy(key, "_bk").orderBy(time_col).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = staged.withColumn("_inner", F.sum(value_col).over(inner))
+    return summed.join(carried, [key, "_bk"]).withColumn(out_col, F.col("_carry") + F.col("_inner")).drop("_bk", "_carry", "_inner")

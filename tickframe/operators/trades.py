@@ -317,6 +317,18 @@ def busiest_product(trades: DataFrame) -> DataFrame:
     return counts.agg(F.min_by("product_id", F.struct(-F.col("_n"), F.col("product_id"))).alias("product_id"))
 
 
+def hourly_returns(trades: DataFrame) -> DataFrame:
+    """``ret`` of each product at hour ``time``: its close against that one hour before, where both exist."""
+    # The hourly closes feed a self-join; checkpointing them computes the candles once.
+    checkpoint_root(trades.sparkSession)
+    candles = trade_candles(trades, 3600).select("product_id", "time", "close").checkpoint(eager=True)
+    prev = candles.select("product_id", (F.col("time") + F.expr("INTERVAL 1 HOUR")).alias("time"),
+                          F.col("close").alias("_prev_close"))
+    return candles.join(prev, ["product_id", "time"]).select(
+        "product_id", "time", (F.try_divide(F.col("close"), F.col("_prev_close")) - 1).alias("ret")
+    )
+
+
 def return_correlation(trades: DataFrame) -> DataFrame:
     """Pearson correlation of each product's hourly trade returns with the busiest product's.
 
@@ -324,15 +336,7 @@ def return_correlation(trades: DataFrame) -> DataFrame:
     return series has one row per hour of the covered span, so it joins every
     other product on the hour without shuffling the others by product.
     """
-    # The hourly closes feed a self-join and both sides of the comparison;
-    # checkpointing them computes the candles once.
-    checkpoint_root(trades.sparkSession)
-    candles = trade_candles(trades, 3600).select("product_id", "time", "close").checkpoint(eager=True)
-    prev = candles.select("product_id", (F.col("time") + F.expr("INTERVAL 1 HOUR")).alias("time"),
-                          F.col("close").alias("_prev_close"))
-    returns = candles.join(prev, ["product_id", "time"]).select(
-        "product_id", "time", (F.try_divide(F.col("close"), F.col("_prev_close")) - 1).alias("ret")
-    )
+    returns = hourly_returns(trades)
     ref = busiest_product(trades)
     ref_returns = returns.join(ref, "product_id", "left_semi").select("time", F.col("ret").alias("ref_ret"))
     others = returns.join(ref, "product_id", "left_anti")

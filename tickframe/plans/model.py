@@ -87,6 +87,14 @@ def backtest_direction_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.backtest_direction(direction_labels(spark, data_dir))
 
 
+def select_direction_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Choose among direction models on later data and test the winner once; the model and all settings are written."""
+    path = scratch_path(spark, "selected_model")
+    model, about = M.select_direction_model(direction_labels(spark, data_dir), M.direction_candidates())
+    model.write().save(f"{path}/model")
+    return published(about, f"{path}/candidates", "candidates").drop("settings")
+
+
 def fit_direction_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the forest on the train rows and describe it: one row per tree with its weight and size."""
     labelled = direction_labels(spark, data_dir)
