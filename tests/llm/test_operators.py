@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import os
 import random
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -184,6 +185,22 @@ def test_shards(docs):
     assert max(load.values()) - min(load.values()) <= max(r["size"] for r in rows)
 
 
+def test_equal_texts_share_a_shard_beside_a_hot_one(spark):
+    """Made-up texts: 3,000 pairs of equal ones, and one that holds a third of all rows."""
+    texts = [f"text {i // 2} of a pair" for i in range(6000)] + ["the hot text of all"] * 3000
+    rows = sharding.shard_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), shards=4, ranges_per_shard=16).collect()
+    found, load, slots = defaultdict(set), Counter(), defaultdict(list)
+    for r in rows:
+        assert (r["size"], r["text_crc32"]) == (len(texts[r["doc_id"]]) + 1, zlib.crc32(texts[r["doc_id"]].encode()))
+        found[texts[r["doc_id"]]].add(r["shard"])
+        load[r["shard"]] += r["size"]
+        slots[r["shard"]].append(r["slot"])
+    assert len(rows) == len(texts) and len(found.pop("the hot text of all")) == 4
+    assert {len(s) for s in found.values()} == {1}
+    assert max(load.values()) < 1.1 * min(load.values())
+    assert all(sorted(s) == list(range(len(s))) for s in slots.values())
+
+
 def test_main_text(spark):
     """Made-up pages: the second has parts that no training page has."""
     page = lambda body: f"<html><head><title>t</title></head><body><nav><a href=x>menu</a></nav>{body}<footer>foot</footer></body></html>"
@@ -201,6 +218,23 @@ def test_text_after_an_unclosed_element_stays(tag):
     assert [t for t in page.texts if t] == ["one two", "three"]
 
 
+def test_article_parts_with_unlucky_names_stay():
+    """Made-up page: names that hold a word for side parts, but mean something else, beside real side parts."""
+    source = """<body><div class="site-header">logo</div><article><h1>A title</h1><section id="related-work"><p>What others did before us.</p></section>
+        <div class="social-history"><p>How people lived in those days.</p></div><div class="related-posts"><p>Read this next, it is good.</p></div></article>
+        <ul class="comment-list"><li>I liked this article very much.</li></ul></body>"""
+    counts = Counter()
+    main_text.count_page(main_text.read_page(source), counts)
+    want = "A title\nWhat others did before us.\nHow people lived in those days."
+    assert main_text.Model(counts).text(source) == want
+    assert main_text.Model({}).text(source) == want
+
+
+def test_pages_without_named_parts_give_text(spark):
+    pages = spark.createDataFrame([(1, "<p>A paragraph of plain text, long enough to read.</p><p><a href=x>Home</a></p>")], "page_id long, html string")
+    assert main_text.extract_main_text(pages, main_text.train(pages)).first()["text"] == "A paragraph of plain text, long enough to read."
+
+
 def test_nearest(spark):
     rng = np.random.default_rng(1)
     points = [(i, v.tolist()) for i, v in enumerate(rng.normal(size=(1500, 12)).astype(np.float32))]

@@ -44,6 +44,16 @@ _SIDE = frozenset(
     "nav navigation navbar menu header masthead footer aside sidebar banner ad ads advert advertisement sponsored promo notice cookie cookies consent popup modal"
     " newsletter subscribe form search login comment comments disqus reply replies related recommended share social breadcrumb breadcrumbs pagination pager head".split()
 )
+#: Words that say nothing of what a part holds: "comment-list" is about comments, "related-work" is no list of links.
+_LAYOUT = frozenset(
+    "area bar block bottom box button buttons col column container content entry group icons inner item items left links list main outer page panel post posts articles"
+    " primary right row section site slot top unit widget widgets wrap wrapper".split()
+)
+#: Counts that every model starts from, so that pages without named parts, or no pages at all, still give sensible odds.
+_PRIOR = Counter(
+    [("role side", 0), ("role main", 1), ("part side", 0), ("part main", 1), ("links 0", 1), ("links 4", 0)]
+    + [(f"length {n}", int(n > 4)) for n in range(1, 9)]
+)
 
 
 @dataclass
@@ -65,12 +75,14 @@ class Page:
 
 
 def _role(tag: str, attributes: str) -> str:
-    names = {tag}
+    """``side`` or ``main`` if the tag or a name in class, id or role says so, else ``none``."""
+    found = {tag}
     if "=" in attributes:
-        for found in _NAMES.findall(attributes):
-            for name in "".join(found).lower().split():
-                names |= {name.replace("-", "").replace("_", ""), *re.split(r"[-_]+", name)}
-    return "side" if names & _SIDE and tag not in ("body", "html") else "main" if names & _MAIN else "none"
+        for name in (n for names in _NAMES.findall(attributes) for n in "".join(names).lower().split()):
+            words = [w for w in re.split(r"[-_\d]+", name) if w]
+            telling = [w for w in words if w not in _LAYOUT] or words
+            found |= {"".join(words), *(telling if _SIDE.issuperset(telling) or len(telling) == 1 else ())}
+    return "side" if found & _SIDE and tag not in ("body", "html") else "main" if found & _MAIN else "none"
 
 
 def read_page(source: str) -> Page:
@@ -149,6 +161,7 @@ class Model:
     """Potentials from counts of (feature, label)."""
 
     def __init__(self, counts: dict[tuple[str, int], int]):
+        counts = _PRIOR + Counter(counts)
         totals = Counter()
         for (feature, label), n in counts.items():
             totals[feature.split()[0], label] += n
@@ -188,8 +201,10 @@ class Model:
 
 
 def train(pages: DataFrame, html_col: str = "html", most_pages: int = 2000) -> Model:
-    """A model counted on at most ``most_pages`` pages, chosen by a hash of their text."""
-    sample = pages.select(F.col(html_col).alias("html")).where("html IS NOT NULL").orderBy(F.xxhash64("html")).limit(most_pages)
+    """A model counted on at most ``most_pages`` different pages that may name a main part, chosen by a hash of their text."""
+    able = pages.select(F.col(html_col).alias("html")).where(F.col("html").rlike("(?i)<(main|article)|=[^>]*(main|article|content)")).withColumn("hash", F.xxhash64("html"))
+    last = able.select("hash").distinct().orderBy("hash").limit(most_pages).agg(F.max("hash")).first()[0]
+    sample = able.where(F.col("hash") <= F.lit(last)).dropDuplicates(["hash"]).select("html")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter = Counter()

@@ -2,9 +2,9 @@
 
 Documents are ordered by a hash of their text. Splitters for that order come from a
 sample in which a document's chance grows with its size, so ranges between them hold
-about equally many bytes. A range that is overfull, because many documents share one
-text, is divided by a hash of the id. The ranges, whose number is fixed and whose exact
-sizes are then known, are dealt to the shards, the largest first.
+about equally many bytes. A text that many documents share gets a range of its own, which
+is divided by a hash of the id; other overfull ranges are divided by text. The ranges, whose
+number is fixed and whose exact sizes are then known, are dealt to the shards, the largest first.
 """
 
 from __future__ import annotations
@@ -37,24 +37,34 @@ def shard_documents(docs: DataFrame, shards: int = 16, id_col: str = "doc_id", t
     rows = stored(rows)
     total = rows.agg(F.sum("size")).first()[0] or 0
     count = shards * ranges_per_shard
-    wanted = total / (count * samples_per_range)
-    drawn = rows.where(_unit("key", "id") * F.lit(wanted) < F.col("size")).select("key").distinct()
+    usual = max(total, 1) / count
+    drawn = rows.where(_unit("key", "id") * F.lit(usual / samples_per_range) < F.col("size")).select("key").distinct()
     keys = sorted(r.key for r in drawn.collect())  # about count * samples_per_range numbers, however large the table
     step = max(1, len(keys) // count)
     rows = Bucketizer(splits=[float("-inf"), *sorted({*keys[step::step], 2.0}), float("inf")], inputCol="key", outputCol="range").transform(rows)
     sizes = {r["range"]: r["bytes"] for r in rows.groupBy("range").agg(F.sum("size").alias("bytes")).collect()}
-    parts = [(r, int(b * count // max(total, 1)) + 1) for r, b in sizes.items() if b * count > 2 * total]
-    # A range of k times the usual size is divided in k parts.
+    overfull = [r for r, b in sizes.items() if b > 2 * usual]
+    if overfull:
+        # Texts that would fill a range, fewer than there are ranges, get one of their own, numbered below zero.
+        per_key = rows.where(F.col("range").isin(overfull)).groupBy("range", "key").agg(F.sum("size").alias("bytes"))
+        hot = [(r["key"], -1.0 - i, r["range"], r["bytes"]) for i, r in enumerate(per_key.where(F.col("bytes") > usual).orderBy("key").collect())]
+        for _, own, found_in, size in hot:
+            sizes[own], sizes[found_in] = size, sizes[found_in] - size
+        owns = docs.sparkSession.createDataFrame([h[:2] for h in hot], "key double, own double")
+        rows = rows.join(F.broadcast(owns), "key", "left").withColumn("range", F.coalesce("own", "range")).drop("own")
+    parts = [(r, int(b / usual) + 1) for r, b in sizes.items() if b > 2 * usual]
+    # A range of k times the usual size is divided in k parts: by id if it holds one text, else by text.
     divided = F.lit(0)
     if parts:
         many = F.create_map(*[F.lit(x) for pair in parts for x in pair])
-        divided = F.floor(_unit("id", "size", "key") * F.coalesce(F.element_at(many, F.col("range")), F.lit(1)))
+        spread = F.when(F.col("range") < 0, _unit("id", "size", "key")).otherwise(_unit("key"))
+        divided = F.floor(spread * F.coalesce(F.element_at(many, F.col("range")), F.lit(1)))
     rows = stored(rows.withColumn("part", divided.cast("int")))
     units = rows.groupBy("range", "part").agg(F.sum("size").alias("bytes"), F.count("*").alias("n")).collect()
-    # Parts of a range stay together unless they would fill more than a quarter of a shard.
+    # Parts of one text stay together unless they would fill more than a quarter of a shard.
     groups: dict[tuple, list] = {}
     for u in units:
-        alone = sizes[u["range"]] * 4 * shards > total
+        alone = u["range"] >= 0 or sizes[u["range"]] * 4 * shards > total
         groups.setdefault((u["range"], u["part"] if alone else -1), []).append(u)
     load, dealt = [(0, 0, s) for s in range(shards)], []
     for _, group in sorted(groups.items(), key=lambda g: (-sum(u["bytes"] for u in g[1]), g[0])):
