@@ -21,14 +21,20 @@ from tickframe.llm.stored import small_batches, stored
 from tickframe.session import scratch_path
 
 
+#: At most so many named rows, of about 40 bytes each, are sent to every executor; more are joined by a shuffle.
+BROADCAST_ROWS = 1 << 20
+
+
 def _row() -> Column:
     """What names a row of ``documents``, also where ids repeat."""
     return F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_hash")).alias("row")
 
 
 def _joined(docs: DataFrame, rows: DataFrame, how: str) -> DataFrame:
-    """``docs`` with (``left_semi``) or without (``left_anti``) the rows named in ``rows``; null ids count as equal."""
+    """``docs`` with (``left_semi``) or without (``left_anti``) the rows named in ``rows``, a stored table; null ids count as equal."""
     named = rows.select(F.col("row.doc_id").alias("id"), F.col("row.text_hash").alias("hash"))
+    if rows.count() <= BROADCAST_ROWS:
+        named = F.broadcast(named)  # spares a shuffle of all texts
     return docs.join(named, docs["doc_id"].eqNullSafe(named["id"]) & (F.xxhash64(docs["text"]) == named["hash"]), how)
 
 
