@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import check_query
 from tests.conftest import duck_for
-from tickframe.operators.backfill import Backfill, backfill_plan
+from tickframe.operators.backfill import Backfill, backfill_plan, page_rows
 from tickframe.plans import backfill as P
 
 CASES = [
@@ -190,3 +190,16 @@ def test_text_that_holds_a_row_is_no_row(spark):
     rows = Backfill(runs, _pages(spark, [body])).rows
     assert [r["valid"] for r in rows.orderBy("pos").collect()] == [True, False, True]
     assert rows.where("pos = 1").first()["element"] == '"[1704088800,1,3,2,2,5]"'
+
+
+def test_pages_left_in_one_task_are_parsed_in_several(spark):
+    kept = spark.range(64).select(
+        F.col("id").alias("page_id"), F.lit(1).alias("run_id"), F.lit("A-USD").alias("product_id"), F.lit(0).alias("page_no"),
+        F.array(F.lit("[3600, 1, 2, 1, 2, 5]")).alias("elements"),
+    ).coalesce(1)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # so small a table would be put together again
+    try:
+        rows = page_rows(kept).where("valid").select(F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(rows) == 64 and len({r["task"] for r in rows}) > 4

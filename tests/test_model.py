@@ -99,3 +99,26 @@ def test_the_model_that_does_best_later_is_chosen(spark):
 def test_choosing_a_model_refuses_a_single_class(spark, labelled):
     with pytest.raises(M.SingleClassError):
         M.select_direction_model(labelled.withColumn("target_up", F.lit(0)), M.direction_candidates())
+
+
+def _hours(spark, products=2, hours=120):
+    rows = spark.range(products * hours).select(
+        F.concat(F.lit("P"), (F.col("id") % products).cast("string")).alias("product_id"),
+        F.timestamp_seconds(F.col("id") * 3600).alias("time"),
+        *[(F.xxhash64("id", F.lit(c)) % 100 + 200).cast("double").alias(c) for c in M.FEATURES],
+    )
+    return rows.withColumn("target_next_close", F.col("close") + 1).withColumn("target_up", (F.col("close") > 200).cast("int"))
+
+
+def test_each_product_has_its_own_scores(spark):
+    labelled = _hours(spark).unionByName(_hours(spark, 1, 20).withColumn("product_id", F.lit("short")))
+    scored = M.per_product_models(labelled)
+    want = M.train_test_split(labelled).where("split = 'test' AND product_id <> 'short'").select("product_id", "time")
+    assert sorted(map(tuple, scored.select("product_id", "time").collect())) == sorted(map(tuple, want.collect()))
+    assert M.per_product_models(labelled.where("product_id = 'short'")).count() == 0
+
+
+def test_a_fitted_forest_makes_its_trees_only_when_asked(spark):
+    forest = M.fit_direction_model(M.feature_table(_hours(spark))).stages[-1]
+    assert "trees" not in vars(forest)
+    assert len(forest.trees) == M.FOREST["numTrees"]

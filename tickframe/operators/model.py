@@ -13,7 +13,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier, RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.operators.candles import hourly
-from tickframe.session import stored
+from tickframe.session import scratch_path, stored
 
 FEATURES = ["open", "high", "low", "close", "volume"]
 TARGETS = ["target_next_close", "target_up"]
@@ -113,11 +113,30 @@ def _require_two_classes(train: DataFrame, label: str) -> None:
         raise SingleClassError(f"training rows hold {classes} class(es) of {label}; refusing to fit")
 
 
+class ForestModel(RandomForestClassificationModel):
+    """A fitted forest that makes Python objects of its trees only when they are asked for.
+
+    PySpark looks at every attribute of a new model that isn't a plain property. Its own ``trees``
+    isn't one, which costs each fit several seconds for a hundred trees.
+    """
+
+    @property
+    def trees(self) -> list:
+        return super().trees
+
+
+class Forest(RandomForestClassifier):
+    """Spark's random forest, fitted to a ``ForestModel``."""
+
+    def _create_model(self, java_model) -> ForestModel:
+        return ForestModel(java_model)
+
+
 def forest_pipeline(label: str = "label", **overrides) -> Pipeline:
     """Assembler plus random forest with the direction model's settings."""
     params = {**FOREST, **overrides}
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="error")
-    forest = RandomForestClassifier(featuresCol="features", labelCol=label, **params)
+    forest = Forest(featuresCol="features", labelCol=label, **params)
     return Pipeline(stages=[assembler, forest])
 
 
@@ -219,7 +238,8 @@ def per_product_models(labelled: DataFrame, min_train_rows: int = 50, parallelis
     """One forest per product with enough two-class train rows; scores that product's test rows.
 
     Eligibility is one aggregation; the fits run as concurrent Spark jobs from a
-    small thread pool, one per eligible product (at most the product list).
+    small thread pool, one per eligible product (at most the product list). Each
+    writes its scores as it ends, so neither models nor plans pile up.
     """
     split = with_split(labelled, seed)
     feats = split.select("product_id", "time", *FEATURES, F.col("target_up").alias("label"), "split").persist(
@@ -231,22 +251,23 @@ def per_product_models(labelled: DataFrame, min_train_rows: int = 50, parallelis
         .where((F.col("n") >= min_train_rows) & (F.col("k") == 2))
     )
     products = sorted(r["product_id"] for r in eligible.select("product_id").collect())
-    spark = labelled.sparkSession
-    empty = spark.createDataFrame([], "product_id STRING, time TIMESTAMP, actual_direction INT, prob_up DOUBLE")
-    if not products:
-        return empty
+    path = scratch_path(labelled.sparkSession, "product_scores")
 
-    def fit_one(product: str) -> DataFrame:
+    def fit_one(numbered: tuple[int, str]) -> str:
+        i, product = numbered
         rows = feats.where(F.col("product_id") == product)
         model = fit_direction_model(rows.where(F.col("split") == "train").drop("split"))
-        return score(model, rows.where(F.col("split") == "test").drop("split"))
-
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        parts = [p.persist(StorageLevel.MEMORY_AND_DISK) for p in pool.map(fit_one, products)]
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
+        score(model, rows.where(F.col("split") == "test").drop("split")).write.parquet(f"{path}/{i}")
+        return f"{path}/{i}"
+
+    try:
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            parts = list(pool.map(fit_one, enumerate(products)))
+    finally:
+        feats.unpersist()
+    schema = "product_id STRING, time TIMESTAMP, actual_direction INT, prob_up DOUBLE"
+    spark = labelled.sparkSession
+    return spark.read.schema(schema).parquet(*parts) if parts else spark.createDataFrame([], schema)
 
 
 def predict_next_move(labelled: DataFrame, history: DataFrame) -> DataFrame:
