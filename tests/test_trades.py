@@ -1,8 +1,10 @@
 """Trade-feed jobs against reference SQL over the sf0.01 tables."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import check_query
+from tickframe.operators import trades as T
 from tickframe.plans import trades as P
 
 CASES = [
@@ -31,3 +33,15 @@ def test_matches_reference_sql(spark, duck, sf_dir, name, sql, key):
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name, sql, key):
     from tests.conftest import duck_for
     check_query(spark, duck_for(odd_dir), getattr(P, name), odd_dir, sql, key, rtol=1e-7, atol=1e-9)
+
+
+def test_more_trades_take_more_tasks(spark, monkeypatch, capsys):
+    trades = spark.range(1000).select(
+        F.lit("A-USD").alias("product_id"), F.col("id").alias("trade_id"), F.timestamp_seconds("id").alias("ts"),
+        F.lit(1.0).alias("price"), F.lit(2.0).alias("size"),
+    )
+    monkeypatch.setattr(T, "TRADES_PER_TASK", 10)
+    candles = T.trade_candles(trades)
+    candles.explain()
+    assert ", 100), REPARTITION_BY_NUM" in capsys.readouterr().out
+    assert [(r["volume"], r["trades"]) for r in candles.collect()] == [(2000.0, 1000)]

@@ -8,6 +8,8 @@ spreads a hot product evenly over tasks.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +17,9 @@ from tickframe.functions import floor_time
 from tickframe.session import checkpoint_root
 from tickframe.operators.ordered import bucketed_gaps
 
+# The hash aggregations of one task hold about this many trades, at some hundred bytes each.
+TRADES_PER_TASK = 500_000
+
 TRADE_COLUMNS = ["trade_id", "product_id", "ts", "price", "size", "side", "received_at"]
 
 
@@ -60,12 +65,16 @@ def trade_candles(trades: DataFrame, width_seconds: int = 3600) -> DataFrame:
     first and last print by trade id; the bucket roll-up then orders by ts
     alone. Every ordering key is a single long, so all steps are hash
     aggregations with map-side partial results, and no step sorts the feed.
+    The number of tasks follows the number of trades, so a longer feed takes
+    more tasks and not more memory in each; a short one is left to Spark.
     """
+    tasks = math.ceil(trades.count() / TRADES_PER_TASK)
+    tasks = [tasks] if tasks > trades.sparkSession.sparkContext.defaultParallelism else []
     staged = (
         trades.where((F.col("price") > 0) & ~F.isnan("price"))
         .select("product_id", "trade_id", "ts", "price", "size",
                 floor_time(F.col("ts"), width_seconds).alias("time"))
-        .repartition("product_id", "time", "ts")
+        .repartition(*tasks, "product_id", "time", "ts")
         .dropDuplicates(["product_id", "time", "ts", "trade_id"])
     )
     per_ts = staged.groupBy("product_id", "time", "ts").agg(
