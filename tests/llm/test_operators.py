@@ -262,6 +262,15 @@ def test_perplexity_tells_held_out_junk(spark):
     assert sum(got[i] for i in range(100, 200)) >= 85
 
 
+def test_words_of_common_pairs_in_an_uncommon_order_are_junk(spark):
+    rng = random.Random(4)
+    text = lambda words: " ".join(rng.choices(words, k=50))
+    docs = [(i, "en", text(("abc", "dbe", "fbg"))) for i in range(200)] + [(i, "en", text(("abe", "dbg", "fbc"))) for i in range(200, 220)]
+    docs = spark.createDataFrame(docs, "doc_id bigint, lang string, text string")
+    got = {r["doc_id"]: r["keep"] for r in perplexity.score_documents(docs, docs.where("doc_id < 100").select("doc_id")).collect()}
+    assert not any(got[i] for i in range(200, 220)) and sum(got[i] for i in range(100, 200)) >= 85
+
+
 def test_insults_in_well_formed_text_are_dropped(spark, tmp_path):
     # Texts and insults are made up for the test.
     rng = random.Random(3)

@@ -1,7 +1,8 @@
 """Tell well-formed text from junk by the perplexity of a Kneser-Ney language model.
 
 For each language an interpolated n-gram model over UTF-8 bytes, with modified Kneser-Ney
-discounts, is trained on all trusted documents. A word that repeats the one before it
+discounts, is trained on half of the trusted documents; the others, which the model hasn't
+seen, tell how surprising good text may be. A word that repeats the one before it
 counts as one rare symbol, so that endless repetition is as surprising as odd spelling.
 Blocks of documents ask for the n-grams they hold; joins with the counts, sharded by
 n-gram, give each its cost; and the blocks add the costs up to a perplexity per document.
@@ -146,21 +147,22 @@ def score_documents(
     id_col: str = "doc_id",
     text_col: str = "text",
     lang_col: str = "lang",
-    order: int = 2,
+    order: int = 4,
     quantile: float = 0.97,
     block_bytes: int = B.BLOCK_BYTES,
     toxic: DataFrame | None = None,
 ) -> DataFrame:
     """The columns of ``docs`` but the text, with ``perplexity``, ``threshold``, ``toxicity``, ``toxicity_limit`` and ``keep``.
 
-    ``trusted`` has the ids of documents known to be good; all of them train the model of
-    their language. A language's threshold is the given quantile of their perplexities; a
-    document above it isn't kept. Null languages are one language. Documents without text have
-    no perplexity and are kept, as are those of languages without trusted text.
+    ``trusted`` has the ids of documents known to be good; half of them, picked by id, train the
+    model of their language. A language's threshold is the given quantile of the other half's
+    perplexities; a document above it isn't kept. Null languages are one language. Documents
+    without text have no perplexity and are kept, as are those of languages without trusted text
+    in the other half.
 
-    ``toxic`` has the ids of documents known to be toxic. They and half of the trusted ones train
-    the word models; the same quantile of the other half's toxicity is a language's limit, and a
-    document above it isn't kept either. Without ``toxic`` every toxicity is 0.
+    ``toxic`` has the ids of documents known to be toxic. They and the same half of the trusted ones
+    train the word models; the same quantile of the other half's toxicity is a language's limit, and
+    a document above it isn't kept either. Without ``toxic`` every toxicity is 0.
     """
     if not 1 <= order <= 7:
         raise ValueError("order must be from 1 to 7")
@@ -181,7 +183,7 @@ def score_documents(
         if table.num_rows:
             rows = B.rows_of(table)
             texts, ids, uses = B.texts_of(rows, text_col), B.ids_of(rows, id_col), np.array(known["use"].to_pylist(), object)
-            held_out, learnt, foul = (np.isin(ids, known["id"].to_numpy()[uses == use]) for use in ("held out", "trusted", "toxic"))
+            learnt, foul = (np.isin(ids, known["id"].to_numpy()[uses == use]) for use in ("trusted", "toxic"))
             for lang, own in _by_language(rows, lang_col):
                 for word in (False, True)[: 1 + with_words]:
                     found, times = [], []
@@ -189,7 +191,7 @@ def score_documents(
                         every, first = _words([texts[i] for i in part]) if word else _grams([texts[i] for i in part], order)
                         place, distinct = pd.factorize(every)
                         found.append(distinct)
-                        use = (learnt, foul) if word else (learnt | held_out, np.zeros(len(ids), bool))
+                        use = (learnt, foul if word else np.zeros(len(ids), bool))
                         times.append([np.bincount(place[np.repeat(u[part], np.diff(first))], minlength=len(distinct)) for u in use])
                     place, distinct = pd.factorize(np.concatenate(found))
                     grams.append(distinct)
@@ -245,8 +247,9 @@ def score_documents(
     scored = stored(group.cogroup(told.groupBy("block")).applyInArrow(B.trimmed(score), schema))
     lang = F.coalesce(F.col(lang_col).cast("string"), F.lit(""))
     known_good = scored.select(F.col(id_col).cast("long").alias("id"), lang.alias("of"), "perplexity", "toxicity").join(good, "id")
-    limits = {"threshold": F.col("perplexity"), "toxicity_limit": F.when(F.col("use") == "held out", F.col("toxicity"))}
-    limits = stored(known_good.groupBy("of").agg(*[F.percentile_approx(x, quantile, 10000).alias(name) for name, x in limits.items()]))
+    limits = {"threshold": "perplexity", "toxicity_limit": "toxicity"}
+    held_out = [F.percentile_approx(F.when(F.col("use") == "held out", F.col(x)), quantile, 10000).alias(name) for name, x in limits.items()]
+    limits = stored(known_good.groupBy("of").agg(*held_out))
     out = scored.withColumn("of", lang).join(limits, "of", "left").drop("of")
     within = [F.coalesce(F.col(x) <= F.col(limit), F.lit(True)) for x, limit in (("perplexity", "threshold"), ("toxicity", "toxicity_limit"))]
     return out.withColumn("keep", within[0] & within[1])
