@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -35,6 +36,16 @@ def test_stages_take_odd_rows(spark, tmp_path):
     assert 1 in ids and 2 not in ids and 5 in ids and len(ids) == len(set(ids))
 
 
+def test_words_of_common_pairs_in_an_uncommon_order_are_dropped(spark, tmp_path):
+    rng = random.Random(5)
+    text = lambda words: " ".join(rng.choices(words, k=50))
+    rows = [(i, text(("abc", "dbe", "fbg")), "en") for i in range(200)] + [(i, text(("abe", "dbg", "fbc")), "en") for i in range(200, 220)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    spark.createDataFrame([(i, 1, 0) for i in range(100)], "doc_id bigint, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    kept = {r["doc_id"] for r in corpus_pipeline.keep_good_text(spark, docs, str(tmp_path)).collect()}
+    assert not kept & set(range(200, 220)) and len(kept & set(range(100, 200))) >= 85
+
+
 @pytest.mark.parametrize("name", [name for name, _ in corpus_pipeline.STAGES[:-1]])
 def test_stages_take_empty_tables(spark, tmp_path, name):
     docs = spark.createDataFrame([], "doc_id bigint, text string, lang string, source string, n_chars bigint")
