@@ -252,6 +252,15 @@ def test_nearest(spark):
     assert hits >= 0.9 * 10 * len(got) and [j for _, j in sorted(got[0])] == list(range(2000, 2010))
 
 
+def test_perplexity_does_not_depend_on_the_texts_beside(spark):
+    rng = random.Random(3)
+    rows = [(i, " ".join(rng.choices(["a", "bc", "def", "ghij"], k=rng.randint(0, 9))), "en" if i % 3 else None) for i in range(120)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    trusted, toxic = docs.where("doc_id < 90").select("doc_id"), docs.where("doc_id >= 90").select("doc_id")
+    one, other = (sorted(map(repr, perplexity.score_documents(docs, trusted, toxic=toxic, block_bytes=size).collect())) for size in (400, 1 << 20))
+    assert one == other and len(one) == 120
+
+
 def test_perplexity_tells_held_out_junk(spark):
     rng = random.Random(2)
     good = lambda: " ".join("".join(rng.choice(("ta", "ri", "mo", "sel")) for _ in range(rng.randint(1, 4))) for _ in range(50))

@@ -45,10 +45,11 @@ def pack_blocks(docs: DataFrame, keys: list[str | Column], blocks: int) -> DataF
 
     ``keys`` are the columns whose hash picks a row's block.
     """
-    rows = docs.select(
-        block_of(keys, blocks),
-        F.struct(*[F.col(c) for c in docs.columns]).alias("row"),
-    )
+    return pack_rows(docs.select(block_of(keys, blocks), F.struct(*[F.col(c) for c in docs.columns]).alias("row")))
+
+
+def pack_rows(rows: DataFrame) -> DataFrame:
+    """``rows`` (block, row) as rows (block, data), as ``pack_blocks`` gives them."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

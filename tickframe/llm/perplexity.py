@@ -4,8 +4,9 @@ For each language an interpolated n-gram model over UTF-8 bytes, with modified K
 discounts, is trained on half of the trusted documents; the others, which the model hasn't
 seen, tell how surprising good text may be. A word that repeats the one before it
 counts as one rare symbol, so that endless repetition is as surprising as odd spelling.
-Blocks of documents ask for the n-grams they hold; joins with the counts, sharded by
-n-gram, give each its cost; and the blocks add the costs up to a perplexity per document.
+N-grams are counted where the texts lie, and joins of the counts give each its cost. Then the
+texts are dealt into blocks of one language, each of which gets the costs of its language and
+adds them up to a perplexity per document. So texts are shuffled only once.
 
 Insults in well-formed text cost no more than other words. So two more models, over words,
 are trained on toxic and on trusted documents. The toxicity of a document is the mean, over
@@ -16,11 +17,12 @@ there count as 0, so that a long clean text doesn't outweigh them.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,13 +33,15 @@ from tickframe.llm.stored import stored
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _AGAIN = 1  # stands for a word that repeats the word before it
 _NO_LETTERS = re.compile(r"[\W\d_]+")
+#: The ids of at most so many training documents, of about 40 bytes each, are sent to every executor; more are joined by a shuffle.
+BROADCAST_ROWS = 1 << 22
 _NEW_WORD = 1e-6  # chance of each word that a model hasn't seen, before discounts
 
 
-def _symbols(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """All texts in a row, each after a line feed, with repeated words replaced; and where each starts."""
-    text = np.frombuffer(b"".join(b"\n" + t for t in texts) + b"\n", np.uint8).copy()
-    starts = np.cumsum([0] + [len(t) + 1 for t in texts])
+def _symbols(texts: list[bytes], before: int) -> tuple[np.ndarray, np.ndarray]:
+    """All texts in a row, each after ``before`` line feeds, with repeated words replaced; and where each one's line feeds start."""
+    text = np.frombuffer(b"".join(b"\n" * before + t for t in texts) + b"\n" * before, np.uint8).copy()
+    starts = np.cumsum([0] + [len(t) + before for t in texts])
     space = _SPACE[text]
     first = np.flatnonzero(~space & np.r_[True, space[:-1]])
     after = np.flatnonzero(space & np.r_[False, ~space[:-1]])
@@ -52,15 +56,19 @@ def _symbols(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _grams(texts: list[bytes], order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The n-gram that ends at each symbol of each text, as a number; and where each text's begin."""
-    symbols, starts = _symbols(texts)
+    """The n-gram that ends at each symbol of each text, as a number; and where each text's begin.
+
+    Line feeds stand before each text, so that its n-grams don't depend on the text before it.
+    """
+    before = max(order - 1, 1)
+    symbols, starts = _symbols(texts, before)
     symbols = np.r_[np.full(order - 1, 10, np.uint8), symbols]
     grams = np.zeros(len(symbols) - order + 1, np.int64)
     for i in range(order):
         grams = grams << 8 | symbols[i : i + len(grams)]
     inside = np.ones(len(grams), bool)
-    inside[starts] = False  # line feeds that stand before texts
-    return grams[inside], starts - np.arange(len(starts))
+    inside[np.add.outer(starts, np.arange(before))] = False  # line feeds that stand before texts
+    return grams[inside], starts - before * np.arange(len(starts))
 
 
 def _words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -141,6 +149,13 @@ def word_odds(counts: DataFrame) -> DataFrame:
     return rows.select("lang", "gram", F.log(chance("bad") / chance("n")).cast("float").alias("cost")).where("cost > 0")
 
 
+def _language_blocks(texts: DataFrame, block_bytes: int) -> DataFrame:
+    """(of, blocks, first): how many blocks of about ``block_bytes`` a language's texts fill, and the number of the first."""
+    blocks = F.ceil(F.sum(F.coalesce("size", F.lit(0)) + 64) / block_bytes).alias("blocks")
+    before = Window.orderBy("of").rowsBetween(Window.unboundedPreceding, -1)  # a row per language
+    return texts.groupBy("of").agg(blocks).withColumn("first", F.coalesce(F.sum("blocks").over(before), F.lit(0)))
+
+
 def score_documents(
     docs: DataFrame,
     trusted: DataFrame,
@@ -149,7 +164,7 @@ def score_documents(
     lang_col: str = "lang",
     order: int = 4,
     quantile: float = 0.97,
-    block_bytes: int = B.BLOCK_BYTES,
+    block_bytes: int = 16 << 20,
     toxic: DataFrame | None = None,
 ) -> DataFrame:
     """The columns of ``docs`` but the text, with ``perplexity``, ``threshold``, ``toxicity``, ``toxicity_limit`` and ``keep``.
@@ -166,52 +181,51 @@ def score_documents(
     """
     if not 1 <= order <= 7:
         raise ValueError("order must be from 1 to 7")
-    n = B.block_count(docs, text_col, block_bytes)
-    key = F.coalesce(F.xxhash64(F.col(id_col).cast("long")), F.xxhash64(F.col(text_col)))
-    key = F.when(F.col(id_col).isNull(), F.xxhash64(F.col(text_col))).otherwise(key)
-    packed = B.pack_blocks(docs, [key], n)
+    of = F.coalesce(F.col(lang_col).cast("string"), F.lit(""))
     good = trusted.select(F.col(id_col).cast("long").alias("id")).where("id IS NOT NULL").distinct()
     good = good.withColumn("use", F.when(F.xxhash64("id", F.lit("held out")) % 2 == 0, "held out").otherwise("trusted"))
-    labelled = good
-    if toxic is not None:
-        labelled = good.unionByName(toxic.select(F.col(id_col).cast("long").alias("id"), F.lit("toxic").alias("use")).where("id IS NOT NULL").distinct())
-    labelled = labelled.select(B.block_of([F.xxhash64("id")], n), "id", "use")
+    train = good.where("use = 'trusted'").select("id", F.lit(True).alias("learnt"), F.lit(False).alias("foul"))
     with_words = toxic is not None
-
-    def count(table: pa.Table, known: pa.Table) -> pa.Table:
-        langs, kinds, grams, counts, bad = [], [], [np.empty(0, np.int64)], [np.empty(0)], [np.empty(0)]
-        if table.num_rows:
-            rows = B.rows_of(table)
-            texts, ids, uses = B.texts_of(rows, text_col), B.ids_of(rows, id_col), np.array(known["use"].to_pylist(), object)
-            learnt, foul = (np.isin(ids, known["id"].to_numpy()[uses == use]) for use in ("trusted", "toxic"))
-            for lang, own in _by_language(rows, lang_col):
+    if with_words:
+        foul = toxic.select(F.col(id_col).cast("long").alias("id"), F.lit(False).alias("learnt"), F.lit(True).alias("foul")).where("id IS NOT NULL")
+        train = train.unionByName(foul)
+    train = stored(train.groupBy("id").agg(F.max("learnt").alias("learnt"), F.max("foul").alias("foul")))
+    if train.count() <= BROADCAST_ROWS:
+        train = F.broadcast(train)  # spares a shuffle of all texts
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), of.alias("lang"), F.col(text_col).alias("text"))
+    texts = texts.join(train, "id", "left").select("lang", "text", *[F.coalesce(c, F.lit(False)).alias(c) for c in ("learnt", "foul")])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            texts = B.texts_of(rows, "text")
+            learnt, foul = (rows[c].to_numpy() for c in ("learnt", "foul"))
+            for lang, own in _by_language(rows, "lang"):
                 for word in (False, True)[: 1 + with_words]:
-                    found, times = [], []
-                    for part in _portions(texts, own):
+                    found, times = [np.empty(0, np.int64)], [np.empty((2, 0))]
+                    for part in _portions(texts, own[(learnt | foul)[own]] if word else own):
                         every, first = _words([texts[i] for i in part]) if word else _grams([texts[i] for i in part], order)
                         place, distinct = pd.factorize(every)
                         found.append(distinct)
-                        use = (learnt, foul if word else np.zeros(len(ids), bool))
-                        times.append([np.bincount(place[np.repeat(u[part], np.diff(first))], minlength=len(distinct)) for u in use])
+                        times.append(np.array([np.bincount(place[np.repeat(u[part], np.diff(first))], minlength=len(distinct)) for u in (learnt, foul & word)]))
                     place, distinct = pd.factorize(np.concatenate(found))
-                    grams.append(distinct)
-                    counts.append(np.bincount(place, np.concatenate([t[0] for t in times]), len(distinct)))
-                    bad.append(np.bincount(place, np.concatenate([t[1] for t in times]), len(distinct)))
-                    langs += [lang] * len(distinct)
-                    kinds += [word] * len(distinct)
-        block = table["block"][0].as_py() if table.num_rows else 0
-        grams, counts, bad = np.concatenate(grams), np.concatenate(counts), np.concatenate(bad)
-        columns = {"block": np.full(len(grams), block, np.int32), "lang": pa.array(langs, pa.string()), "word": pa.array(kinds, pa.bool_())}
-        return pa.table(columns | {"gram": grams, "n": counts.astype(np.int64), "bad": bad.astype(np.int64)})
-
-    group = packed.groupBy("block")
-    asked = stored(group.cogroup(labelled.groupBy("block")).applyInArrow(B.trimmed(count), "block int, lang string, word boolean, gram bigint, n bigint, bad bigint"))
-    costs = stored(gram_costs(stored(asked.where("NOT word").groupBy("lang", "gram").agg(F.sum("n").alias("n"))), order))
-    told = asked.where("NOT word").select("block", "lang", "word", "gram").join(costs, ["lang", "gram"])
+                    n, bad = (np.bincount(place, x, len(distinct)).astype(np.int64) for x in np.concatenate(times, axis=1))
+                    columns = {"lang": pa.array([lang] * len(distinct), pa.string()), "word": np.full(len(distinct), word)}
+                    yield from pa.table(columns | {"gram": distinct, "n": n, "bad": bad}).to_batches()
+
+    found = texts.mapInArrow(B.trimmed_batches(count), "lang string, word boolean, gram bigint, n bigint, bad bigint")
+    counts = stored(found.groupBy("lang", "word", "gram").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad")))
+    costs = gram_costs(counts.where("NOT word").select("lang", "gram", "n"), order).withColumn("word", F.lit(False))
     if with_words:
-        words = asked.where("word")
-        odds = stored(word_odds(stored(words.where("n + bad > 0").groupBy("lang", "gram").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad")))))
-        told = told.unionByName(words.select("block", "lang", "word", "gram").join(odds, ["lang", "gram"]))
+        odds = word_odds(counts.where("word").select("lang", "gram", "n", "bad"))
+        costs = costs.unionByName(odds.withColumn("word", F.lit(True)))
+
+    blocks = stored(_language_blocks(docs.select(of.alias("of"), F.octet_length(text_col).alias("size")), block_bytes))
+    key = F.when(F.col(id_col).isNull(), F.xxhash64(F.col(text_col))).otherwise(F.xxhash64(F.col(id_col).cast("long")))
+    placed = docs.select(F.struct(*docs.columns).alias("row"), of.alias("of"), key.alias("key")).join(blocks, "of")
+    packed = B.pack_rows(placed.select((F.col("first") + F.pmod("key", "blocks")).cast("int").alias("block"), "row"))
+    every_block = F.explode(F.sequence(F.col("first").cast("int"), (F.col("first") + F.col("blocks") - 1).cast("int"))).alias("block")
+    told = stored(costs).join(blocks.withColumnRenamed("of", "lang"), "lang").select(every_block, "word", "gram", "cost")
 
     rest = docs.drop(text_col)
     schema = T.StructType([f for f in rest.schema if f.name.lower() not in ("perplexity", "threshold", "toxicity", "toxicity_limit", "keep")] + [T.StructField(c, T.DoubleType()) for c in ("perplexity", "toxicity")])
@@ -219,19 +233,19 @@ def score_documents(
     def score(table: pa.Table, known: pa.Table) -> pa.Table:
         if not table.num_rows:
             return pa.table({f.name: pa.array([], pa.null()) for f in schema})
-        rows = B.rows_of(table)
-        texts, out, toxicity = B.texts_of(rows, text_col), np.full(rows.num_rows, np.nan), np.zeros(rows.num_rows)
-        languages, is_word = known["lang"].to_numpy(), known["word"].to_numpy()
+        is_word = known["word"].to_numpy()
 
-        def costs_of(lang: str, word: bool) -> tuple[np.ndarray, np.ndarray]:
-            mine = known.filter(pa.array((languages == lang) & (is_word == word)))
-            grams, cost = mine["gram"].to_numpy(), mine["cost"].to_numpy().astype(np.float64)
+        def costs_of(mine: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            grams, cost = known["gram"].to_numpy()[mine], known["cost"].to_numpy()[mine].astype(np.float64)
             at = np.argsort(grams)
             return grams[at], cost[at]
 
-        for lang, own in _by_language(rows, lang_col):
-            (grams, cost), (words, odds) = costs_of(lang, False), costs_of(lang, True)
-            for part in _portions(texts, own):
+        (grams, cost), (words, odds) = costs_of(~is_word), costs_of(is_word)
+        scored = []
+        for some in _portions(table["data"].to_pylist(), np.arange(table.num_rows)):
+            rows = B.rows_of(table.take(pa.array(some)))
+            texts, out, toxicity = B.texts_of(rows, text_col), np.full(rows.num_rows, np.nan), np.zeros(rows.num_rows)
+            for part in _portions(texts, np.arange(len(texts))):
                 every, first = _grams([texts[i] for i in part], order)
                 place, distinct = pd.factorize(every)
                 total = np.r_[0, np.cumsum(cost[np.searchsorted(grams, distinct)][place])] if len(every) else np.zeros(1)
@@ -242,15 +256,15 @@ def score_documents(
                     at = np.minimum(np.searchsorted(words, every), len(words) - 1)
                     total = np.r_[0, np.cumsum(np.where(words[at] == every, odds[at], 0.0))]
                     toxicity[part] = np.diff(total[first]) / np.maximum(np.diff(first), 1)
-        return B.with_results(rows, {"perplexity": pa.array(out, mask=np.isnan(out)), "toxicity": pa.array(toxicity)}, schema)
+            scored.append(B.with_results(rows, {"perplexity": pa.array(out, mask=np.isnan(out)), "toxicity": pa.array(toxicity)}, schema))
+        return pa.concat_tables(scored)
 
-    scored = stored(group.cogroup(told.groupBy("block")).applyInArrow(B.trimmed(score), schema))
-    lang = F.coalesce(F.col(lang_col).cast("string"), F.lit(""))
-    known_good = scored.select(F.col(id_col).cast("long").alias("id"), lang.alias("of"), "perplexity", "toxicity").join(good, "id")
+    scored = stored(packed.groupBy("block").cogroup(told.groupBy("block")).applyInArrow(B.trimmed(score), schema))
+    known_good = scored.select(F.col(id_col).cast("long").alias("id"), of.alias("of"), "perplexity", "toxicity").join(good, "id")
     limits = {"threshold": "perplexity", "toxicity_limit": "toxicity"}
     held_out = [F.percentile_approx(F.when(F.col("use") == "held out", F.col(x)), quantile, 10000).alias(name) for name, x in limits.items()]
     limits = stored(known_good.groupBy("of").agg(*held_out))
-    out = scored.withColumn("of", lang).join(limits, "of", "left").drop("of")
+    out = scored.withColumn("of", of).join(limits, "of", "left").drop("of")
     within = [F.coalesce(F.col(x) <= F.col(limit), F.lit(True)) for x, limit in (("perplexity", "threshold"), ("toxicity", "toxicity_limit"))]
     return out.withColumn("keep", within[0] & within[1])
 
